@@ -5,15 +5,19 @@ same name returns; the tests run both and compare. Shared steps are CTE
 fragments, so a constant reads top to bottom as one query.
 """
 
-# Trimmed text fields: spaces and tabs removed, empty text as null.
-TRIMMED_CTE = """
+def trimmed_cte(source: str = "subscriber_snapshot") -> str:
+    """Trimmed text fields: spaces and tabs removed, empty text as null."""
+    return f"""
 snap AS (
   SELECT NULLIF(trim(user_id, ' ' || chr(9)), '') AS user_id, gender, age,
          NULLIF(trim(last_pay_time, ' ' || chr(9)), '') AS last_pay_time,
-         pay_num, pay_times, extract_ts, remark
-  FROM subscriber_snapshot
+         pay_num, pay_times
+  FROM {source}
 )"""
 
+
+TRIMMED_CTE = trimmed_cte()
+
 PAY_DATE_EXPR = r"try_strptime(regexp_extract(last_pay_time, '^(\d{4}/\d{1,2}/\d{1,2})', 1), '%Y/%m/%d')::DATE"
 
 ROW_FILTERS = """user_id IS NOT NULL AND last_pay_time IS NOT NULL AND gender IN (1, 2)
@@ -21,7 +25,9 @@ ROW_FILTERS = """user_id IS NOT NULL AND last_pay_time IS NOT NULL AND gender IN
 
 SURVIVOR_ORDER = "pay_date DESC NULLS LAST, pay_num DESC, pay_times DESC, age, gender, last_pay_time"
 
-CLEAN_CTE = TRIMMED_CTE + f""",
+def clean_cte(source: str = "subscriber_snapshot") -> str:
+    """The cleaned snapshot as CTE ``clean`` (with ``dedup`` before the caps)."""
+    return trimmed_cte(source) + f""",
 passing AS (
   SELECT user_id, gender, age, last_pay_time, pay_num, pay_times, {PAY_DATE_EXPR} AS pay_date
   FROM snap WHERE {ROW_FILTERS}
@@ -34,12 +40,17 @@ dedup AS (
 clean AS (SELECT * FROM dedup WHERE pay_num < 100000 AND pay_times < 100)"""
 
 
+CLEAN_CTE = clean_cte()
+
+
 def half_up_2(expr: str) -> str:
     """Round a double half up to 2 decimals from its shortest decimal text."""
     return f"round(CAST(CAST(({expr})::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE"
 
 
-SCORED_CTE = CLEAN_CTE + f""",
+def scored_cte(source: str = "subscriber_snapshot") -> str:
+    """Scored customers as CTE ``scored`` (measures in ``fm``)."""
+    return clean_cte(source) + f""",
 measured AS (
   SELECT *, date_diff('day', pay_date, DATE '2016-07-20')::INTEGER AS R,
          (date_diff('day', DATE '2016-06-01', pay_date) + 1)::INTEGER AS consume_days
@@ -70,6 +81,9 @@ scored AS (
   FROM scores
 )"""
 
+
+SCORED_CTE = scored_cte()
+
 SIX = "user_id, gender, age, last_pay_time, pay_num, pay_times"
 
 SNAPSHOT_QUALITY_AUDIT_SQL = "WITH " + TRIMMED_CTE + """

@@ -35,3 +35,10 @@ def run_id() -> str:
 def new_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path ``<base>/valuelens/<name>/<run id>`` (not yet created)."""
     return f"{base_dir(spark)}/valuelens/{name}/{run_id()}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
