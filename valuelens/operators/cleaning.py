@@ -21,10 +21,13 @@ from valuelens.functions.text import trim_to_null
 SNAPSHOT_COLUMNS = ["user_id", "gender", "age", "last_pay_time", "pay_num", "pay_times"]
 
 
-def trim_text_fields(df: DataFrame) -> DataFrame:
-    """Trim ``user_id`` and ``last_pay_time`` as a whitespace-trimming CSV reader would."""
-    return df.withColumns({"user_id": trim_to_null("user_id"),
-                           "last_pay_time": trim_to_null("last_pay_time")})
+def trim_text_fields(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Trim ``user_id`` and ``last_pay_time`` as a whitespace-trimming CSV reader would.
+
+    ``columns`` selects and orders the output (default: all input columns).
+    """
+    trimmed = {"user_id", "last_pay_time"}
+    return df.select(*[trim_to_null(c).alias(c) if c in trimmed else F.col(c) for c in (columns or df.columns)])
 
 
 def has_required() -> Column:
@@ -58,7 +61,7 @@ def quality_audit(raw: DataFrame) -> DataFrame:
 
 def filter_required_fields(raw: DataFrame) -> DataFrame:
     """Rows with a customer id and a last-payment text (after trimming)."""
-    return trim_text_fields(raw).filter(has_required()).select(*SNAPSHOT_COLUMNS)
+    return trim_text_fields(raw, SNAPSHOT_COLUMNS).filter(has_required())
 
 
 def filter_demographics(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
@@ -84,7 +87,7 @@ def survivor_order():
 
 
 def _passing_rows(raw: DataFrame, rules: RfmRules) -> DataFrame:
-    t = trim_text_fields(raw).select(*SNAPSHOT_COLUMNS)
+    t = trim_text_fields(raw, SNAPSHOT_COLUMNS)
     return t.filter(has_required() & has_valid_demographics(rules) & has_positive_spend())
 
 
@@ -95,7 +98,9 @@ def dedup_customers(raw: DataFrame, rules: RfmRules = RfmRules(), keep_pay_date:
     ``pay_date``: it is parsed once per row before the aggregate, and later
     steps reuse it instead of re-parsing the text.
     """
-    rows = _passing_rows(raw, rules).withColumn("_pay_date", parse_pay_date("last_pay_time"))
+    t = trim_text_fields(raw, SNAPSHOT_COLUMNS)
+    rows = t.select(*SNAPSHOT_COLUMNS, parse_pay_date("last_pay_time").alias("_pay_date")).filter(
+        has_required() & has_valid_demographics(rules) & has_positive_spend())
     out = pick_one_per_key(rows, ["user_id"], survivor_order(), SNAPSHOT_COLUMNS + ["_pay_date"])
     if keep_pay_date:
         return out.withColumnRenamed("_pay_date", "pay_date")
@@ -150,7 +155,7 @@ def rejects_with_reason(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFra
     every other copy and row is a ``duplicate``. Copies are re-expanded with a
     generator, so no customer's rows are ever gathered into one task.
     """
-    t = trim_text_fields(raw).select(*SNAPSHOT_COLUMNS)
+    t = trim_text_fields(raw, SNAPSHOT_COLUMNS)
     reason = (F.when(F.col("user_id").isNull(), "missing_id")
               .when(F.col("last_pay_time").isNull(), "missing_date")
               .when(~F.col("gender").isin(*rules.genders).eqNullSafe(True), "bad_gender")

@@ -65,10 +65,9 @@ def nearest(cols: Sequence[str], centres: Sequence[Centre]) -> Column:
 def assign_nearest(df: DataFrame, centres: Sequence[Centre], cols: Sequence[str] = NORM_COLUMNS,
                    label: str = "cluster_label", distance: str | None = "distance") -> DataFrame:
     """Add the nearest centre's id (and optionally the squared distance to it)."""
-    out = df.withColumn("_nearest", nearest(cols, centres)).withColumn(label, F.col("_nearest.id"))
-    if distance:
-        out = out.withColumn(distance, F.col("_nearest.d"))
-    return out.drop("_nearest")
+    best = nearest(cols, centres)
+    extra = [best["id"].alias(label)] + ([best["d"].alias(distance)] if distance else [])
+    return df.select(*[c for c in df.columns if c not in (label, distance)], *extra)
 
 
 def rank_score(cols: Sequence[str] = NORM_COLUMNS) -> Column:
@@ -113,10 +112,11 @@ def segment_table(scored: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     included); only afterwards are rows with a negative R, F or M removed.
     """
     scaled = rfm_minmax(scored, keep=SCORED_COLUMNS)
-    labelled = assign_nearest(scaled, centres, distance=None)
-    labelled = labelled.withColumn("segment", segment_name(F.col("cluster_label"), centres))
-    return (labelled.filter((F.col("R") >= 0) & (F.col("F") >= 0) & (F.col("M") >= 0))
-            .select(*SEGMENT_COLUMNS))
+    label = nearest(NORM_COLUMNS, centres)["id"]
+    cols = [label.alias("cluster_label") if c == "cluster_label"
+            else segment_name(label, centres).alias("segment") if c == "segment" else F.col(c)
+            for c in SEGMENT_COLUMNS]
+    return scaled.filter((F.col("R") >= 0) & (F.col("F") >= 0) & (F.col("M") >= 0)).select(*cols)
 
 
 def fit_kmeans(points: DataFrame, cols: Sequence[str] = NORM_COLUMNS, rules: SegmentRules = SegmentRules(),

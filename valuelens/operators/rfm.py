@@ -6,7 +6,7 @@ no shuffle: Catalyst collapses the chain into one codegen stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.config import RfmRules
@@ -35,43 +35,62 @@ def with_pay_date(df: DataFrame, text_col: str = "last_pay_time", out_col: str =
     return df.withColumn(out_col, parse_pay_date(text_col, df.schema[text_col].dataType))
 
 
-def with_measures(df: DataFrame, rules: RfmRules = RfmRules(), date_col: str = "pay_date") -> DataFrame:
-    """Add R, consume_days, consume_months, F, M and is_repeat_customer.
+def measure_exprs(rules: RfmRules = RfmRules(), date_col: str = "pay_date") -> dict[str, Column]:
+    """R, consume_days, consume_months, F, M and is_repeat_customer as expressions.
 
     Expects ``pay_num`` (amount), ``pay_times`` (count) and a date column.
     Months run from the window start to the customer's own last payment.
     """
     d = F.col(date_col)
-    out = df.withColumns({"R": recency_days(d, rules.cutoff),
-                          "consume_days": consume_days(d, rules.window_start)})
-    out = out.withColumn("consume_months", active_months(F.col("consume_days"), rules.month_days))
-    return out.withColumns({
-        "F": per_month(F.col("pay_times"), F.col("consume_months")),
-        "M": per_month(F.col("pay_num"), F.col("consume_months")),
+    days = consume_days(d, rules.window_start)
+    months = active_months(days, rules.month_days)
+    return {
+        "R": recency_days(d, rules.cutoff),
+        "consume_days": days,
+        "consume_months": months,
+        "F": per_month(F.col("pay_times"), months),
+        "M": per_month(F.col("pay_num"), months),
         "is_repeat_customer": repeat_flag(F.col("pay_times"), rules.repeat_min_times),
-    })
+    }
+
+
+def score_exprs(r: Column, f: Column, m: Column, rules: RfmRules = RfmRules()) -> dict[str, Column]:
+    """The three 1-5 scores, their total and the value tier code, as expressions."""
+    rs = score_at_most(r, rules.recency_cuts)
+    fs = score_at_least(f, rules.frequency_cuts)
+    ms = score_at_least(m, rules.monetary_cuts)
+    total = rs + fs + ms
+    return {"R_score": rs, "F_score": fs, "M_score": ms, "rfm_total_score": total,
+            "customer_value_level": value_tier(total, rules.tier_cuts, rules.tier_codes)}
+
+
+def with_measures(df: DataFrame, rules: RfmRules = RfmRules(), date_col: str = "pay_date") -> DataFrame:
+    """Add the RFM measures (see ``measure_exprs``)."""
+    return df.withColumns(measure_exprs(rules, date_col))
 
 
 def with_scores(df: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
-    """Add the three 1-5 scores, their total and the value tier code."""
-    out = df.withColumns({
-        "R_score": score_at_most(F.col("R"), rules.recency_cuts),
-        "F_score": score_at_least(F.col("F"), rules.frequency_cuts),
-        "M_score": score_at_least(F.col("M"), rules.monetary_cuts),
-    })
-    out = out.withColumn("rfm_total_score", F.col("R_score") + F.col("F_score") + F.col("M_score"))
-    return out.withColumn("customer_value_level",
-                          value_tier(F.col("rfm_total_score"), rules.tier_cuts, rules.tier_codes))
+    """Add the scores and value tier of existing R, F, M columns."""
+    return df.withColumns(score_exprs(F.col("R"), F.col("F"), F.col("M"), rules))
+
+
+def scored_exprs(rules: RfmRules = RfmRules(), date_col: str = "pay_date") -> dict[str, Column]:
+    """Measures and scores of a snapshot-shaped row in one set of expressions."""
+    measures = measure_exprs(rules, date_col)
+    return {**measures, **score_exprs(measures["R"], measures["F"], measures["M"], rules)}
 
 
 def rfm_measures(clean: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     """Measures of each cleaned customer (null R, F, M for unparseable dates)."""
-    return with_measures(with_pay_date(clean), rules).select(*MEASURE_COLUMNS)
+    exprs = measure_exprs(rules)
+    return with_pay_date(clean).select("user_id", *[exprs[c].alias(c) for c in MEASURE_COLUMNS[1:]])
 
 
 def score_customers(clean: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     """The scored-customer table: measures, scores and value tier per cleaned customer."""
-    return with_scores(with_measures(with_pay_date(clean), rules), rules).select(*SCORED_COLUMNS)
+    exprs = scored_exprs(rules)
+    cols = [F.col(c) if c in ("user_id", "gender", "age") else exprs[c].alias(c) for c in SCORED_COLUMNS]
+    return with_pay_date(clean).select(*cols)
 
 
 def repeat_rate(scored: DataFrame) -> DataFrame:
