@@ -25,9 +25,10 @@ CHANGE_SCHEMA = ("user_id STRING, gender INT, age INT, last_pay_time STRING, pay
 
 
 def latest_order():
-    """Newest extract first; ties: more payments, larger amount, smaller date text, smaller remark."""
+    """Newest extract first; ties: more payments, larger amount, smaller date text, smaller remark,
+    then smaller gender and age -- nulls last at every step, so a known value beats a missing one."""
     return [desc("extract_ts", "ts"), desc("pay_times"), desc("pay_num"),
-            asc("last_pay_time", "str"), asc("remark", "str")]
+            asc("last_pay_time", "str"), asc("remark", "str"), asc("gender"), asc("age")]
 
 
 def keyed(rows: DataFrame) -> DataFrame:

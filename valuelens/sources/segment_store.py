@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.sources.workspace import run_id
+from valuelens.sources.workspace import new_dir, run_id
 
 SEGMENT_SCHEMA = ("user_id STRING, gender INT, age INT, R INT, F DOUBLE, M DOUBLE, cluster_label INT, "
                   "segment STRING, R_score INT, F_score INT, M_score INT, rfm_total_score INT, "
@@ -91,8 +91,19 @@ def load_segments(spark: SparkSession, path: str, schema: str = SEGMENT_SCHEMA)
             .option("mode", "FAILFAST").csv(path))
 
 
-def save_catalog_table(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Save ``df`` as a managed table ``name`` in the session catalog (replacing it) and read it back."""
+def save_catalog_table(df: DataFrame, name: str, columns: Sequence[str] | None = None,
+                       location: str | None = None) -> DataFrame:
+    """Save ``df`` as table ``name`` in the session catalog, replacing any table of that name; read it back.
+
+    The rows are written first, to a new folder (``location`` or a fresh
+    workspace folder); only after that write has succeeded does the catalog
+    entry switch to the new folder, a metadata-only step. The table is
+    external, so replacing it later leaves this run's files in place.
+    """
     spark = df.sparkSession
-    (df.select(*(columns or df.columns)).write.mode("overwrite").format("parquet").saveAsTable(name))
+    path = location or new_dir(spark, f"catalog_tables/{name}")
+    df.select(*(columns or df.columns)).write.mode("errorifexists").parquet(path)
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
