@@ -136,3 +136,20 @@ def test_empty_snapshot(spark):
     assert s == Row(raw_rows=0, removed_rows=0, kept_rows=0, kept_pct=None)
     rate = rfm.repeat_rate(rfm.score_customers(cleaning.clean_customers(empty))).collect()[0]
     assert rate["repeat_pct"] is None and rate["cleaned_customers"] == 0
+
+
+def test_repeat_rows_spreads_large_counts(spark):
+    from valuelens.functions.expand import repeat_rows
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", 10), ("e", 7)], "k STRING, n BIGINT")
+    got = repeat_rows(df, "n", chunk=3)
+    counts = {r["k"]: r["c"] for r in got.groupBy("k").count().withColumnRenamed("count", "c").collect()}
+    assert counts == {"b": 1, "c": 3, "d": 10, "e": 7}
+    assert got.columns == ["k"]
+
+
+def test_rejects_expand_many_copies(spark):
+    rows = [("z", 1, 30, "2016/7/1", 10.0, 1)] * 25 + [("z", 1, 30, "2016/7/2", 10.0, 1)]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    got = [r["reason"] for r in cleaning.rejects_with_reason(raw).collect()]
+    assert sorted(got) == ["duplicate"] * 25
+    assert cleaning.clean_customers(raw).collect()[0]["last_pay_time"] == "2016/7/2"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from valuelens.config import RfmRules
 from valuelens.functions.dates import parse_pay_date
+from valuelens.functions.expand import repeat_rows
 from valuelens.functions.money import pct_half_up
 from valuelens.functions.ordering import asc, desc, pick_one_per_key
 from valuelens.functions.text import trim_to_null
@@ -153,7 +154,8 @@ def rejects_with_reason(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFra
     Rows passing the row filters are grouped into identical rows with a copy
     count; the customer's chosen row keeps one copy (unless over a cap) and
     every other copy and row is a ``duplicate``. Copies are re-expanded with a
-    generator, so no customer's rows are ever gathered into one task.
+    generator that cuts large counts into pieces spread over tasks, so no
+    customer's rows are ever gathered into one task.
     """
     t = trim_text_fields(raw, SNAPSHOT_COLUMNS)
     reason = (F.when(F.col("user_id").isNull(), "missing_id")
@@ -173,12 +175,9 @@ def rejects_with_reason(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFra
                            within_caps(rules).alias("_keep"))
     g = groups.join(chosen, "user_id")
     is_chosen = F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "user_id"]).eqNullSafe(F.col("_chosen"))
-    # For the chosen row: one copy is kept (or over_cap), the remaining copies are duplicates.
-    reasons = (F.when(is_chosen & F.col("_keep"),
-                      F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int")))
-               .when(is_chosen,
-                     F.concat(F.array(F.lit("over_cap")),
-                              F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int"))))
-               .otherwise(F.array_repeat(F.lit("duplicate"), F.col("_copies").cast("int"))))
-    expanded = g.select(*SNAPSHOT_COLUMNS, F.explode(reasons).alias("reason"))
+    # For the chosen row one copy is kept (or is over_cap); every other copy is a duplicate.
+    duplicates = F.when(is_chosen, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    counted = g.select(*SNAPSHOT_COLUMNS, F.lit("duplicate").alias("reason"), duplicates.alias("_n"))
+    over_cap = g.filter(is_chosen & ~F.col("_keep")).select(*SNAPSHOT_COLUMNS, F.lit("over_cap").alias("reason"))
+    expanded = repeat_rows(counted, "_n").unionByName(over_cap)
     return failed.unionByName(expanded)

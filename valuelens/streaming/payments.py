@@ -1,12 +1,9 @@
 """Streaming jobs over the payment log.
 
-* ``start_ingest``: a deduplicated payments table (one row per ``pay_id``).
-  Spark's file sink commits each micro-batch atomically through its metadata
-  log, and deduplication state lives in the checkpoint, so a restart neither
-  loses nor repeats a payment.
-* ``start_customer_state``: running per-customer totals, kept as keyed state
-  and appended as per-batch changes; the current state is the newest change
-  per customer.
+* ``start_ingest``: a deduplicated payments table (one row per ``pay_id``),
+  kept as a ledger partitioned by pay date; see ``PaymentLedger``.
+* ``start_customer_state``: running per-customer totals; each micro-batch
+  appends the change of every customer it touched, and the state is their sum.
 * ``start_daily_totals``: daily channel totals by event time. Payments logged
   more than the allowed hours after they happened go to a quarantine sink; a
   watermark on event time releases a day's state once no on-time payment can
@@ -54,21 +51,76 @@ def _run(writer, checkpoint_dir: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+LEDGER_SCHEMA = PAYMENT_SCHEMA + ", batch_id BIGINT, pay_date DATE"
+
+
+class PaymentLedger:
+    """Payments accepted so far, stored under ``root`` partitioned by pay date.
+
+    Each micro-batch is first deduplicated on its own (a map-side-combined
+    aggregate, so a payment delivered a million times costs one row per
+    task), then anti-joined against the ledger rows of earlier batches on the
+    pay dates the batch touches. Nothing is held in streaming state, and a
+    batch replayed after a failure sees exactly the history it saw the first
+    time, so it accepts the same payments again; re-written copies are
+    dropped on read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.dir = root.rstrip("/")
+
+    def history(self, before_batch: int) -> DataFrame | None:
+        if not path_exists(self.spark, self.dir):
+            return None
+        self.spark.catalog.refreshByPath(self.dir)
+        return (self.spark.read.schema(LEDGER_SCHEMA).parquet(self.dir)
+                .filter(F.col("batch_id") < before_batch))
+
+    def new_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's payments that no earlier batch accepted, one row per ``pay_id``."""
+        fresh = batch.select(*PAYMENT_COLUMNS).dropDuplicates(["pay_id"]).withColumn("pay_date", day_of("pay_ts"))
+        seen = self.history(batch_id)
+        if seen is None:
+            return fresh
+        # The days one micro-batch covers: a short list, used to prune the ledger's partitions.
+        days = [r[0] for r in fresh.select("pay_date").distinct().collect()]
+        on_days = F.col("pay_date").isin([d for d in days if d is not None])
+        if None in days:
+            on_days = on_days | F.col("pay_date").isNull()
+        return fresh.join(seen.filter(on_days).select("pay_id"), "pay_id", "left_anti")
+
+    def record(self, payments: DataFrame, batch_id: int) -> None:
+        (payments.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*[
+            F.col(c) for c in [*PAYMENT_COLUMNS, "batch_id", "pay_date"]])
+         .write.mode("append").partitionBy("pay_date").parquet(self.dir))
+
+    def payments(self) -> DataFrame:
+        """Every accepted payment once."""
+        seen = self.history(2 ** 62)
+        if seen is None:
+            return self.spark.createDataFrame([], PAYMENT_SCHEMA)
+        return seen.dropDuplicates(["pay_id"]).select(*PAYMENT_COLUMNS)
+
+
 def start_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                  max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
-    """Write each payment once into the Parquet table ``sink_dir``; re-deliveries are dropped.
+    """Write each payment once into the payments table at ``sink_dir``; re-deliveries are dropped.
 
-    The set of seen payment ids is streaming state (use the RocksDB state
-    store for large logs); nothing is dropped for lateness.
+    Nothing is dropped for lateness, status, amount or a missing customer.
     """
-    stream = payment_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["pay_id"])
-    writer = stream.writeStream.format("parquet").option("path", sink_dir).outputMode("append")
+    ledger = PaymentLedger(spark, sink_dir)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        ledger.record(ledger.new_payments(batch, batch_id), batch_id)
+
+    writer = payment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(ingest)
     return _run(writer, checkpoint_dir, once)
 
 
 def ingested_payments(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The payments table written by ``start_ingest`` (committed batches only)."""
-    return spark.read.schema(PAYMENT_SCHEMA).parquet(sink_dir).select(*PAYMENT_COLUMNS)
+    """The payments table written by ``start_ingest``."""
+    return PaymentLedger(spark, sink_dir).payments()
 
 
 STATE_SCHEMA = "user_id STRING, last_pay_ts TIMESTAMP_NTZ, cents BIGINT, pay_times BIGINT, batch_id BIGINT"
@@ -77,34 +129,44 @@ STATE_SCHEMA = "user_id STRING, last_pay_ts TIMESTAMP_NTZ, cents BIGINT, pay_tim
 def start_customer_state(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                          max_files_per_trigger: int | None = None, once: bool = True,
                          rules: PaymentRules = PaymentRules()) -> StreamingQuery:
-    """Keep last payment time, exact total and count per customer as streaming state.
+    """Keep last payment time, exact total and count per customer across micro-batches and restarts.
 
     Payments are successful, with a customer and a positive amount; a
-    re-delivered payment counts once however far apart the copies arrive.
-    Each micro-batch appends the customers it changed; replaying a batch
-    after a failure appends identical rows, which reading ignores.
+    re-delivered payment counts once however far apart the copies arrive
+    (a ledger of accepted payments lives under ``state_dir``). Each batch
+    appends one row per customer it changed; the state is their sum.
     """
-    stream = payment_stream(spark, source_dir, max_files_per_trigger)
-    paid = stream.filter((F.col("status") == rules.success_status) & F.col("user_id").isNotNull()
-                         & (F.col("amount") > 0)).dropDuplicates(["pay_id"])
-    state = paid.groupBy("user_id").agg(F.max("pay_ts").alias("last_pay_ts"), F.sum(to_cents("amount")).alias("cents"),
-                                        F.count(F.lit(1)).alias("pay_times"))
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(state_dir)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(append_changes)
+    ledger = PaymentLedger(spark, f"{state_dir}/accepted")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        paid = batch.filter((F.col("status") == rules.success_status) & F.col("user_id").isNotNull()
+                            & (F.col("amount") > 0))
+        new = ledger.new_payments(paid, batch_id).persist()
+        try:
+            (new.groupBy("user_id")
+             .agg(F.max("pay_ts").alias("last_pay_ts"), F.sum(to_cents("amount")).alias("cents"),
+                  F.count(F.lit(1)).alias("pay_times"))
+             .withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("append").parquet(f"{state_dir}/changes"))
+            ledger.record(new, batch_id)
+        finally:
+            new.unpersist()
+
+    writer = payment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(update)
     return _run(writer, checkpoint_dir, once)
 
 
 def customer_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current per-customer state: the newest change of each customer."""
-    if not path_exists(spark, state_dir):
+    """Current per-customer state: last payment time, exact total and count."""
+    changes_dir = f"{state_dir}/changes"
+    if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], "user_id STRING, last_pay_ts TIMESTAMP_NTZ, pay_num DOUBLE, pay_times BIGINT")
-    spark.catalog.refreshByPath(state_dir)
-    changes = spark.read.schema(STATE_SCHEMA).parquet(state_dir)
-    latest = pick_one_per_key(changes, ["user_id"], [desc("batch_id")], ["last_pay_ts", "cents", "pay_times"])
-    return latest.select("user_id", "last_pay_ts", cents_to_yuan("cents").alias("pay_num"), "pay_times")
+    spark.catalog.refreshByPath(changes_dir)
+    # A batch replayed after a failure appends the same rows again; count each (customer, batch) once.
+    changes = spark.read.schema(STATE_SCHEMA).parquet(changes_dir).dropDuplicates(["user_id", "batch_id"])
+    return (changes.groupBy("user_id")
+            .agg(F.max("last_pay_ts").alias("last_pay_ts"), cents_to_yuan(F.sum("cents")).alias("pay_num"),
+                 F.sum("pay_times").alias("pay_times")))
 
 
 PARTIAL_SCHEMA = ("pay_date DATE, channel STRING, user_id STRING, payments BIGINT, cents BIGINT, batch_id BIGINT")
