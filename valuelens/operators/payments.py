@@ -23,8 +23,14 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def distinct_payments(log: DataFrame) -> DataFrame:
-    """One row per ``pay_id`` (re-delivered copies are identical rows)."""
-    return log.dropDuplicates(["pay_id"])
+    """One row per ``pay_id``.
+
+    The billing log re-delivers a payment as an identical row, so whole-row
+    de-duplication of the selected columns (which must include ``pay_id``)
+    gives one row per payment. It runs as a hash aggregate combined in every
+    task before the shuffle, cheaper than keeping the first row per key.
+    """
+    return log.distinct()
 
 
 def successful(log: DataFrame, rules: PaymentRules = PaymentRules()) -> Column:
@@ -145,8 +151,8 @@ def channel_mix(log: DataFrame, scored: DataFrame, rules: PaymentRules = Payment
 
 def quality_audit(log: DataFrame, rules: PaymentRules = PaymentRules()) -> DataFrame:
     """Row, re-delivery, missing-value, lateness and channel-code counts of the log."""
-    per_id = log.groupBy("pay_id").agg(F.count(F.lit(1)).alias("_copies"),
-                                       *[F.first(c).alias(c) for c in PAYMENT_COLUMNS if c != "pay_id"])
+    # Copies are identical rows, so grouping whole rows gives one group per pay_id with its copy count.
+    per_id = log.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return per_id.agg(
         F.sum("_copies").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_payments"),

@@ -24,7 +24,7 @@ from valuelens.functions.dates import day_of, micros_between
 from valuelens.functions.money import cents_to_yuan, to_cents
 from valuelens.functions.ordering import desc, pick_one_per_key
 from valuelens.functions.text import normalize_code
-from valuelens.operators.payments import PAYMENT_COLUMNS, is_late
+from valuelens.operators.payments import PAYMENT_COLUMNS, distinct_payments, is_late
 from valuelens.sources.workspace import path_exists
 
 PAYMENT_SCHEMA = ("pay_id BIGINT, user_id STRING, pay_ts TIMESTAMP_NTZ, logged_ts TIMESTAMP_NTZ, amount DOUBLE, "
@@ -79,7 +79,7 @@ class PaymentLedger:
 
     def new_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's payments that no earlier batch accepted, one row per ``pay_id``."""
-        fresh = batch.select(*PAYMENT_COLUMNS).dropDuplicates(["pay_id"]).withColumn("pay_date", day_of("pay_ts"))
+        fresh = distinct_payments(batch.select(*PAYMENT_COLUMNS)).withColumn("pay_date", day_of("pay_ts"))
         seen = self.history(batch_id)
         if seen is None:
             return fresh
@@ -100,7 +100,7 @@ class PaymentLedger:
         seen = self.history(2 ** 62)
         if seen is None:
             return self.spark.createDataFrame([], PAYMENT_SCHEMA)
-        return seen.dropDuplicates(["pay_id"]).select(*PAYMENT_COLUMNS)
+        return distinct_payments(seen.select(*PAYMENT_COLUMNS))
 
 
 def start_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -163,7 +163,7 @@ def customer_state(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], "user_id STRING, last_pay_ts TIMESTAMP_NTZ, pay_num DOUBLE, pay_times BIGINT")
     spark.catalog.refreshByPath(changes_dir)
     # A batch replayed after a failure appends the same rows again; count each (customer, batch) once.
-    changes = spark.read.schema(STATE_SCHEMA).parquet(changes_dir).dropDuplicates(["user_id", "batch_id"])
+    changes = spark.read.schema(STATE_SCHEMA).parquet(changes_dir).distinct()
     return (changes.groupBy("user_id")
             .agg(F.max("last_pay_ts").alias("last_pay_ts"), cents_to_yuan(F.sum("cents")).alias("pay_num"),
                  F.sum("pay_times").alias("pay_times")))
@@ -185,9 +185,12 @@ def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, qu
     Exact distinct payers come from that per-customer state.
     """
     stream = payment_stream(spark, source_dir, max_files_per_trigger)
-    late = stream.filter(is_late(rules)).dropDuplicates(["pay_id"])
-    q_late = _run(late.writeStream.format("parquet").option("path", quarantine_dir).outputMode("append"),
-                  f"{checkpoint_root}/quarantine", once)
+    quarantine = PaymentLedger(spark, quarantine_dir)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        quarantine.record(quarantine.new_payments(batch.filter(is_late(rules)), batch_id), batch_id)
+
+    q_late = _run(stream.writeStream.foreachBatch(set_aside), f"{checkpoint_root}/quarantine", once)
 
     on_time = (stream.filter(~is_late(rules) & (F.col("status") == rules.success_status))
                .withColumn("_event", event_time("pay_ts"))
@@ -225,5 +228,5 @@ def daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 
 def quarantined_payments(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """Late payments set aside by ``start_daily_totals``, with their lag in hours."""
-    df = spark.read.schema(PAYMENT_SCHEMA).parquet(quarantine_dir)
+    df = PaymentLedger(spark, quarantine_dir).payments()
     return df.select(*PAYMENT_COLUMNS, (micros_between("pay_ts", "logged_ts") / F.lit(3.6e9)).alias("lag_hours"))
