@@ -10,7 +10,7 @@ from valuelens.operators import churn, clustering, features
 from valuelens.plans.payment_jobs import rfm_scoring_from_payments
 from valuelens.plans.snapshot_jobs import rfm_scored_customers
 from valuelens.sources.tables import churn_labels
-from valuelens.sources.workspace import new_dir
+from valuelens.sources.workspace import new_dir, reliable
 
 SEGMENTS = SegmentRules()
 
@@ -47,13 +47,10 @@ def churn_model_score(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def segmentation_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-cluster k-means on 0-1 scaled RFM of customers built from the payment log."""
-    points = features.minmax_scale(rfm_scoring_from_payments(spark, data_dir), features.RFM_FEATURES,
-                                   features.NORM_COLUMNS).persist()
-    try:
-        model = clustering.fit_kmeans(points, rules=SEGMENTS)
-        centres = clustering.with_rank_names(spark, clustering.model_centres(model), SEGMENTS)
-    finally:
-        points.unpersist()
+    points = reliable(features.minmax_scale(rfm_scoring_from_payments(spark, data_dir), features.RFM_FEATURES,
+                                            features.NORM_COLUMNS))
+    model = clustering.fit_kmeans(points, rules=SEGMENTS)
+    centres = clustering.with_rank_names(spark, clustering.model_centres(model), SEGMENTS)
     labelled = clustering.assign_nearest(points, centres, distance=None)
     return labelled.select("user_id", *features.NORM_COLUMNS, "cluster_label",
                            clustering.segment_name(F.col("cluster_label"), centres).alias("segment"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from valuelens.operators.clustering import SEGMENT_COLUMNS
 from valuelens.plans.segment_jobs import segment_table_given_centroids
 from valuelens.sources import segment_store
 from valuelens.sources.tables import display_labels, snapshot
-from valuelens.sources.workspace import new_dir
+from valuelens.sources.workspace import new_dir, reliable
 
 SEGMENTS = SegmentRules()
 
@@ -35,9 +34,10 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
 
     Kept with the run (under ``run_dir``): the quality audit, the cleaning
     summary, the repeat rate over cleaned customers, the fitted model and its
-    named centres. The scored customers are cached once and feed the
-    summaries, the fit and the export. Errors propagate to the caller; the
-    export becomes the current one only when its write has committed.
+    named centres. The scored customers are checkpointed once to the shared
+    checkpoint folder and feed the summaries, the fit and the export. Errors
+    propagate to the caller; the export becomes the current one only when its
+    write has committed.
     """
     r_rules = replace(RfmRules(), window_start=window_start, cutoff=cutoff)
     run_dir = run_dir or new_dir(spark, "customer_value_runs")
@@ -48,27 +48,23 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
     audit_row = audit.collect()
     _keep(spark, audit_row, audit.schema, f"{run_dir}/quality_audit")
 
-    scored = rfm.score_customers(cleaning.clean_customers(raw, r_rules, keep_pay_date=True), r_rules)
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rate = rfm.repeat_rate(scored)
-        rate_row = rate.collect()
-        _keep(spark, rate_row, rate.schema, f"{run_dir}/repeat_rate")
-        counts = spark.createDataFrame([(audit_row[0]["total_rows"], rate_row[0]["cleaned_customers"])],
-                                       "raw_rows BIGINT, kept_rows BIGINT")
-        summary = counts.select("raw_rows", (F.col("raw_rows") - F.col("kept_rows")).alias("removed_rows"),
-                                "kept_rows", pct_half_up(F.col("kept_rows"), F.col("raw_rows")).alias("kept_pct"))
-        _keep(spark, summary.collect(), summary.schema, f"{run_dir}/cleaning_summary")
-
-        model = clustering.fit_kmeans(features.rfm_minmax(scored), rules=rules)
-        model.save(f"{run_dir}/kmeans_model")
-        centres = clustering.with_rank_names(spark, clustering.model_centres(model), rules)
-        (clustering.centres_frame(spark, centres)
-         .withColumn("segment", clustering.segment_name(F.col("cluster_id"), centres))
-         .coalesce(1).write.parquet(f"{run_dir}/centres"))
-        export = segment_store.export_csv(clustering.segment_table(scored, centres), export_root)
-    finally:
-        scored.unpersist()
+    scored = reliable(rfm.score_customers(cleaning.clean_customers(raw, r_rules, keep_pay_date=True), r_rules))
+    rate = rfm.repeat_rate(scored)
+    rate_row = rate.collect()
+    _keep(spark, rate_row, rate.schema, f"{run_dir}/repeat_rate")
+    counts = spark.createDataFrame([(audit_row[0]["total_rows"], rate_row[0]["cleaned_customers"])],
+                                   "raw_rows BIGINT, kept_rows BIGINT")
+    summary = counts.select("raw_rows", (F.col("raw_rows") - F.col("kept_rows")).alias("removed_rows"),
+                            "kept_rows", pct_half_up(F.col("kept_rows"), F.col("raw_rows")).alias("kept_pct"))
+    _keep(spark, summary.collect(), summary.schema, f"{run_dir}/cleaning_summary")
+
+    model = clustering.fit_kmeans(features.rfm_minmax(scored), rules=rules)
+    model.save(f"{run_dir}/kmeans_model")
+    centres = clustering.with_rank_names(spark, clustering.model_centres(model), rules)
+    (clustering.centres_frame(spark, centres)
+     .withColumn("segment", clustering.segment_name(F.col("cluster_id"), centres))
+     .coalesce(1).write.parquet(f"{run_dir}/centres"))
+    export = segment_store.export_csv(clustering.segment_table(scored, centres), export_root)
     return segment_store.load_segments(spark, export)
 
 

@@ -9,7 +9,7 @@ from valuelens.config import SegmentRules
 from valuelens.operators import clustering, features
 from valuelens.plans.snapshot_jobs import rfm_scored_customers
 from valuelens.sources.tables import centroids
-from valuelens.sources.workspace import new_dir
+from valuelens.sources.workspace import new_dir, reliable
 
 SEGMENTS = SegmentRules()
 
@@ -66,28 +66,22 @@ def kmeans_fit_segments(spark: SparkSession, data_dir: str, model_dir: str | Non
     The fitted model is saved (to ``model_dir`` or a fresh workspace folder)
     so later runs can assign customers without refitting.
     """
-    points = rfm_minmax_scaled(spark, data_dir).persist()
-    try:
-        model = clustering.fit_kmeans(points, rules=SEGMENTS)
-        model.save(model_dir or new_dir(spark, "kmeans_model"))
-        sizes = clustering.cluster_sizes_with_centres(points, clustering.model_centres(model), spark)
-        return _small_result(spark, sizes)
-    finally:
-        points.unpersist()
+    points = reliable(rfm_minmax_scaled(spark, data_dir))
+    model = clustering.fit_kmeans(points, rules=SEGMENTS)
+    model.save(model_dir or new_dir(spark, "kmeans_model"))
+    sizes = clustering.cluster_sizes_with_centres(points, clustering.model_centres(model), spark)
+    return _small_result(spark, sizes)
 
 
 def _small_result(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialize a result of a few rows (one per centre or per k) so cached inputs can be released."""
+    """Materialize a result of a few rows (one per centre or per k) on the driver."""
     return spark.createDataFrame(df.collect(), df.schema)
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster cost and non-empty clusters of k-means fits for k = 2..8."""
-    points = rfm_minmax_scaled(spark, data_dir).persist()
-    try:
-        return _small_result(spark, clustering.cost_by_k(spark, points, range(2, 9), SEGMENTS))
-    finally:
-        points.unpersist()
+    points = reliable(rfm_minmax_scaled(spark, data_dir))
+    return _small_result(spark, clustering.cost_by_k(spark, points, range(2, 9), SEGMENTS))
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

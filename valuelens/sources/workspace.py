@@ -42,3 +42,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def reliable(df):
+    """Write ``df`` to the shared checkpoint folder and continue from that copy.
+
+    Used before multi-pass work (model fits, several summaries of one table):
+    if an executor is lost, its partitions are re-read from the checkpoint
+    instead of being recomputed through the shuffles that produced them.
+    """
+    base_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

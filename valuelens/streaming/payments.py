@@ -91,8 +91,10 @@ class PaymentLedger:
         return fresh.join(seen.filter(on_days).select("pay_id"), "pay_id", "left_anti")
 
     def record(self, payments: DataFrame, batch_id: int) -> None:
-        (payments.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*[
-            F.col(c) for c in [*PAYMENT_COLUMNS, "batch_id", "pay_date"]])
+        """Append accepted payments; one file per pay date per micro-batch (a batch is bounded by the trigger)."""
+        (payments.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .select(*[F.col(c) for c in [*PAYMENT_COLUMNS, "batch_id", "pay_date"]])
+         .repartition("pay_date")
          .write.mode("append").partitionBy("pay_date").parquet(self.dir))
 
     def payments(self) -> DataFrame:
