@@ -185,3 +185,9 @@ def test_merge_keeps_the_latest_row_whatever_the_batches(spark):
         got = table.current().collect()
         assert {(r["user_id"], r["last_pay_time"]) for r in got} == expected
         assert [r["remark"] for r in got if r["user_id"] == "b"] == ["x"]
+
+
+def test_run_ids_sort_by_start_time():
+    from valuelens.sources.workspace import run_id
+    ids = [run_id() for _ in range(200)]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)

@@ -29,7 +29,7 @@ def base_dir(spark: SparkSession) -> str:
 
 def run_id() -> str:
     """A new run id that sorts by start time."""
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def new_dir(spark: SparkSession, name: str) -> str:
