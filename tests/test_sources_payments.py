@@ -191,3 +191,17 @@ def test_run_ids_sort_by_start_time():
     from valuelens.sources.workspace import run_id
     ids = [run_id() for _ in range(200)]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+def test_scan_csv_reads_well_formed_files_with_or_without_a_schema(spark):
+    folder = tempfile.mkdtemp(prefix="plain-extract-")
+    lines = [HEADER, "c1,1,30,2016/7/1,100.5,2", "  c2 , 2 , 41 , 2016/07/02 , 80 , 1", "c3,1,25,,60,1",
+             '"U1,x",1,31,2016/07/18,53.55,3', "c4,1,25", "c6,1,abc,2016/7/3,60,1"]
+    with open(os.path.join(folder, "plain.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    typed = extract_csv.scan_csv(spark, folder).collect()
+    assert sorted(tuple(r) for r in typed) == sorted([("c1", 1, 30, "2016/7/1", 100.5, 2), ("c2", 2, 41, "2016/07/02", 80.0, 1),
+                                                      ("c3", 1, 25, None, 60.0, 1), ("U1,x", 1, 31, "2016/07/18", 53.55, 3)])
+    inferred = extract_csv.scan_csv(spark, folder, schema=None)
+    assert inferred.schema["pay_num"].dataType.simpleString() == "double"
+    assert inferred.schema["age"].dataType.simpleString() == "string"   # "abc" turns the column to text

@@ -29,6 +29,8 @@ EXTRACT_COLUMNS = [n for n, _ in EXTRACT_FIELDS]
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 
+EXTRACT_SCHEMA = ", ".join(f"{n} {t.upper()}" for n, t in EXTRACT_FIELDS)
+
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "nullValue": "",
                "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 ACCEPTED, MALFORMED = "accepted", "malformed"
@@ -102,3 +104,18 @@ def _status(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
     if "record_status" not in df.columns:
         return df.limit(0)
     return df.filter(F.col("record_status") == status)
+
+
+def scan_csv(spark: SparkSession, path: str, schema: str | None = EXTRACT_SCHEMA) -> DataFrame:
+    """Spark's CSV reader with the extract conventions: header, trimmed fields, empty as null.
+
+    With ``schema=None`` the column types are inferred (an extra pass over the
+    files). Records Spark cannot parse are dropped. This is the quick path for
+    files that need no quarantine; ``ingest_extracts`` keeps the malformed
+    records with their file and line and applies stricter number rules.
+    """
+    reader = (spark.read.option("header", "true").option("nullValue", "")
+              .option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
+              .option("mode", "DROPMALFORMED"))
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
+    return reader.csv(path)
