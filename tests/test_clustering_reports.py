@@ -154,3 +154,9 @@ def test_distribution_shares_add_up(spark):
     assert abs(sum(r["pct"] for r in rows) - 100) <= 0.01 * len(rows)
     cube = reports.tier_gender_cube(seg).collect()
     assert [r["n"] for r in cube if r["customer_value_level"] is None and r["gender"] is None] == [33]
+
+
+def test_fitting_no_points_is_a_clear_error(spark):
+    empty = spark.createDataFrame([], "user_id STRING, r_norm DOUBLE, f_norm DOUBLE, m_norm DOUBLE")
+    with pytest.raises(ValueError, match="no points"):
+        clustering.fit_kmeans(empty)

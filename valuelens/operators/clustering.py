@@ -127,6 +127,8 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str] = NORM_COLUMNS, rules: Seg
     are first laid out by a hash of ``key`` and sorted within partitions: the
     same input then always gives the same centres.
     """
+    if points.limit(1).count() == 0:
+        raise ValueError("no points to cluster: no customer has complete measures")
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points.select(key, *cols))
     laid_out = assembled.repartition(rules.fit_partitions, key).sortWithinPartitions(key)
     km = KMeans(k=k or rules.k, maxIter=rules.max_iter, seed=rules.seed, tol=rules.tol,
