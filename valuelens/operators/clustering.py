@@ -47,19 +47,28 @@ def collect_centres(centres: DataFrame, cols: Sequence[str] = NORM_COLUMNS,
                   key=lambda c: c.cluster_id)
 
 
+def _double(v: float) -> str:
+    """A SQL double literal that reads back as exactly ``v``."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def squared_distance_sql(cols: Sequence[str], coords: Sequence[float]) -> str:
+    """SQL text of the squared Euclidean distance from ``cols`` to a point."""
+    return " + ".join(f"(`{c}` - {_double(v)}) * (`{c}` - {_double(v)})" for c, v in zip(cols, coords))
+
+
 def squared_distance(cols: Sequence[str], coords: Sequence[float]) -> Column:
-    expr = None
-    for c, v in zip(cols, coords):
-        diff = F.col(c) - F.lit(float(v))
-        expr = diff * diff if expr is None else expr + diff * diff
-    return expr
+    return F.expr(squared_distance_sql(cols, coords))
 
 
 def nearest(cols: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """Struct (d, id) of the nearest centre by squared distance, ties to the lower id."""
-    options = [F.struct(squared_distance(cols, c.coords).alias("d"), F.lit(c.cluster_id).alias("id"))
+    """Struct (d, id) of the nearest centre by squared distance, ties to the lower id.
+
+    Built as one SQL expression: ``least`` over (distance, id) structs.
+    """
+    options = [f"named_struct('d', {squared_distance_sql(cols, c.coords)}, 'id', {int(c.cluster_id)})"
                for c in centres]
-    return options[0] if len(options) == 1 else F.least(*options)
+    return F.expr(options[0] if len(options) == 1 else f"least({', '.join(options)})")
 
 
 def assign_nearest(df: DataFrame, centres: Sequence[Centre], cols: Sequence[str] = NORM_COLUMNS,

@@ -13,8 +13,8 @@ from valuelens.config import RfmRules
 from valuelens.functions.dates import parse_pay_date
 from valuelens.functions.money import pct_half_up
 from valuelens.functions.ordering import asc, desc, pick_one_per_key
-from valuelens.functions.scoring import (active_months, consume_days, per_month, recency_days,
-                                         repeat_flag, score_at_least, score_at_most, value_tier)
+from valuelens.functions.scoring import (active_months_sql, consume_days_sql, expr, per_month_sql, recency_sql,
+                                         repeat_flag_sql, score_at_least_sql, score_at_most_sql, value_tier_sql)
 from valuelens.operators.cleaning import (SNAPSHOT_COLUMNS, has_positive_spend, has_required,
                                           has_valid_demographics, survivor_order, trim_text_fields,
                                           within_caps)
@@ -41,27 +41,27 @@ def measure_exprs(rules: RfmRules = RfmRules(), date_col: str = "pay_date") -> d
     Expects ``pay_num`` (amount), ``pay_times`` (count) and a date column.
     Months run from the window start to the customer's own last payment.
     """
-    d = F.col(date_col)
-    days = consume_days(d, rules.window_start)
-    months = active_months(days, rules.month_days)
+    d = f"`{date_col}`"
+    days = consume_days_sql(d, rules.window_start)
+    months = active_months_sql(days, rules.month_days)
     return {
-        "R": recency_days(d, rules.cutoff),
-        "consume_days": days,
-        "consume_months": months,
-        "F": per_month(F.col("pay_times"), months),
-        "M": per_month(F.col("pay_num"), months),
-        "is_repeat_customer": repeat_flag(F.col("pay_times"), rules.repeat_min_times),
+        "R": expr(recency_sql(d, rules.cutoff)),
+        "consume_days": expr(days),
+        "consume_months": expr(months),
+        "F": expr(per_month_sql("`pay_times`", months)),
+        "M": expr(per_month_sql("`pay_num`", months)),
+        "is_repeat_customer": expr(repeat_flag_sql("`pay_times`", rules.repeat_min_times)),
     }
 
 
-def score_exprs(r: Column, f: Column, m: Column, rules: RfmRules = RfmRules()) -> dict[str, Column]:
-    """The three 1-5 scores, their total and the value tier code, as expressions."""
-    rs = score_at_most(r, rules.recency_cuts)
-    fs = score_at_least(f, rules.frequency_cuts)
-    ms = score_at_least(m, rules.monetary_cuts)
-    total = rs + fs + ms
-    return {"R_score": rs, "F_score": fs, "M_score": ms, "rfm_total_score": total,
-            "customer_value_level": value_tier(total, rules.tier_cuts, rules.tier_codes)}
+def score_exprs(rules: RfmRules = RfmRules(), r: str = "`R`", f: str = "`F`", m: str = "`M`") -> dict[str, Column]:
+    """The three 1-5 scores, their total and the value tier code, over SQL text of R, F and M."""
+    rs = score_at_most_sql(r, rules.recency_cuts)
+    fs = score_at_least_sql(f, rules.frequency_cuts)
+    ms = score_at_least_sql(m, rules.monetary_cuts)
+    total = f"({rs} + {fs} + {ms})"
+    return {"R_score": expr(rs), "F_score": expr(fs), "M_score": expr(ms), "rfm_total_score": expr(total),
+            "customer_value_level": expr(value_tier_sql(total, rules.tier_cuts, rules.tier_codes))}
 
 
 def with_measures(df: DataFrame, rules: RfmRules = RfmRules(), date_col: str = "pay_date") -> DataFrame:
@@ -71,13 +71,7 @@ def with_measures(df: DataFrame, rules: RfmRules = RfmRules(), date_col: str = "
 
 def with_scores(df: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     """Add the scores and value tier of existing R, F, M columns."""
-    return df.withColumns(score_exprs(F.col("R"), F.col("F"), F.col("M"), rules))
-
-
-def scored_exprs(rules: RfmRules = RfmRules(), date_col: str = "pay_date") -> dict[str, Column]:
-    """Measures and scores of a snapshot-shaped row in one set of expressions."""
-    measures = measure_exprs(rules, date_col)
-    return {**measures, **score_exprs(measures["R"], measures["F"], measures["M"], rules)}
+    return df.withColumns(score_exprs(rules))
 
 
 def rfm_measures(clean: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
@@ -88,9 +82,12 @@ def rfm_measures(clean: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
 
 def score_customers(clean: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     """The scored-customer table: measures, scores and value tier per cleaned customer."""
-    exprs = scored_exprs(rules)
-    cols = [F.col(c) if c in ("user_id", "gender", "age") else exprs[c].alias(c) for c in SCORED_COLUMNS]
-    return with_pay_date(clean).select(*cols)
+    measures = measure_exprs(rules)
+    measured = with_pay_date(clean).select("user_id", "gender", "age", *[measures[c].alias(c) for c in
+                                                                      ("R", "F", "M", "is_repeat_customer")])
+    scores = score_exprs(rules)
+    cols = [scores[c].alias(c) if c in scores else F.col(c) for c in SCORED_COLUMNS]
+    return measured.select(*cols)
 
 
 def repeat_rate(scored: DataFrame) -> DataFrame:
@@ -105,7 +102,7 @@ def score_matrix(scored: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     counts = scored.groupBy("R_score", "F_score", "M_score").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("rfm_total_score", F.col("R_score") + F.col("F_score") + F.col("M_score"))
     return counts.withColumn("customer_value_level",
-                             value_tier(F.col("rfm_total_score"), rules.tier_cuts, rules.tier_codes))
+                             expr(value_tier_sql("`rfm_total_score`", rules.tier_cuts, rules.tier_codes)))
 
 
 def tier_migration(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
