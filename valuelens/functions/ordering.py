@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.functions.dates import micros_between
 
 
 @dataclass(frozen=True)
@@ -27,13 +26,10 @@ class Order:
     Descending order is supported for every kind but ``str``.
     """
 
-    column: str | Column
+    column: str
     kind: str = "num"
     descending: bool = False
 
-    def col(self) -> Column:
-        return F.col(self.column) if isinstance(self.column, str) else self.column
-
 
 def asc(column, kind: str = "num") -> Order:
     return Order(column, kind, False)
@@ -45,29 +41,33 @@ def desc(column, kind: str = "num") -> Order:
     return Order(column, kind, True)
 
 
-def order_key(orders: Sequence[Order]) -> list[Column]:
-    """Struct fields whose ascending order is the given survivor order."""
-    fields: list[Column] = []
+def _order_fields_sql(orders: Sequence[Order]) -> list[str]:
+    """``name, expression`` pairs (SQL text) whose ascending order is the survivor order."""
+    fields: list[str] = []
     for i, o in enumerate(orders):
-        c = o.col()
-        fields.append(F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0)).alias(f"n{i}"))
+        c = f"`{o.column}`"
+        fields.append(f"'n{i}', CASE WHEN {c} IS NULL THEN 1 ELSE 0 END")
         if not o.descending:
-            fields.append(c.alias(f"v{i}"))
-            continue
-        if o.kind == "num":
+            fields.append(f"'v{i}', {c}")
+        elif o.kind == "num":
             # NaN is the greatest number, so it comes first in descending order.
-            fields.append(F.when(F.isnan(c.cast("double")), F.lit(0)).otherwise(F.lit(1)).alias(f"q{i}"))
-            fields.append((-c).alias(f"v{i}"))
+            fields.append(f"'q{i}', CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN 0 ELSE 1 END")
+            fields.append(f"'v{i}', -{c}")
         elif o.kind == "date":
-            fields.append((-F.unix_date(c)).alias(f"v{i}"))
+            fields.append(f"'v{i}', -unix_date({c})")
         elif o.kind == "ts":
-            epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-            fields.append((-micros_between(epoch, c.cast("timestamp_ntz"))).alias(f"v{i}"))
+            fields.append(f"'v{i}', -timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
+                          f"CAST({c} AS TIMESTAMP_NTZ))")
         else:
             raise ValueError(f"unknown order kind {o.kind!r}")
     return fields
 
 
+def order_key(orders: Sequence[Order]) -> Column:
+    """A struct whose ascending order is the given survivor order."""
+    return F.expr(f"named_struct({', '.join(_order_fields_sql(orders))})")
+
+
 def pick_one_per_key(df: DataFrame, keys: Sequence[str], orders: Sequence[Order],
                      columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the first row in ``orders``, as a map-side-combinable aggregate.
@@ -77,6 +77,7 @@ def pick_one_per_key(df: DataFrame, keys: Sequence[str], orders: Sequence[Order]
     choice never depends on row order or partitioning.
     """
     payload = [c for c in (columns or df.columns) if c not in keys]
-    best = F.min(F.struct(F.struct(*order_key(orders)).alias("k"),
-                          F.struct(*[F.col(c) for c in payload]).alias("r"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.r.{c}").alias(c) for c in payload])
+    row = ", ".join(f"'{c}', `{c}`" for c in payload)
+    keyed = f"named_struct('k', named_struct({', '.join(_order_fields_sql(orders))}), 'r', named_struct({row}))"
+    best = F.expr(f"min({keyed})").alias("_best")
+    return df.groupBy(*keys).agg(best).selectExpr(*[f"`{k}`" for k in keys], *[f"_best.r.`{c}` AS `{c}`" for c in payload])

@@ -30,23 +30,22 @@ def feature_vectors(scored: DataFrame, cols: Sequence[str] = RFM_FEATURES, out:
         "user_id", F.array(*[F.col(c).cast("double") for c in cols]).alias(out))
 
 
-def _stats_column(df: DataFrame, aggs: dict[str, Column]) -> Column:
-    """One-row statistics of ``df`` as a struct-valued scalar subquery."""
-    return df.agg(F.struct(*[a.alias(n) for n, a in aggs.items()]).alias("s")).scalar()
+def _stats_column(df: DataFrame, aggs: dict[str, str]) -> Column:
+    """One-row statistics of ``df`` (SQL aggregate text per name) as a struct-valued scalar subquery."""
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in aggs.items())
+    return df.agg(F.expr(f"named_struct({fields})").alias("s")).scalar()
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str], outs: Sequence[str], keep: Sequence[str] = ("user_id",)) -> DataFrame:
     """``(x - mean) / sample_stddev`` per column; 0 when the deviation is 0 or undefined."""
     aggs = {}
     for i, c in enumerate(cols):
-        aggs[f"mean{i}"] = F.avg(F.col(c).cast("double"))
-        aggs[f"sd{i}"] = F.stddev_samp(F.col(c).cast("double"))
+        aggs[f"mean{i}"] = f"avg(CAST(`{c}` AS DOUBLE))"
+        aggs[f"sd{i}"] = f"stddev_samp(CAST(`{c}` AS DOUBLE))"
     with_stats = df.withColumn("_s", _stats_column(df, aggs))
-    scaled = []
-    for i, (c, o) in enumerate(zip(cols, outs)):
-        sd = F.col(f"_s.sd{i}")
-        scaled.append(F.when(sd.isNull() | (sd == 0), F.lit(0.0))
-                      .otherwise((F.col(c).cast("double") - F.col(f"_s.mean{i}")) / sd).alias(o))
+    scaled = [F.expr(f"CASE WHEN _s.sd{i} IS NULL OR _s.sd{i} = 0 THEN CAST(0 AS DOUBLE) "
+                     f"ELSE (CAST(`{c}` AS DOUBLE) - _s.mean{i}) / _s.sd{i} END").alias(o)
+              for i, (c, o) in enumerate(zip(cols, outs))]
     return with_stats.select(*keep, *scaled)
 
 
@@ -54,14 +53,12 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], outs: Sequence[str], keep:
     """``(x - min) / (max - min)`` per column, in [0, 1]; 0.5 when the column is constant."""
     aggs = {}
     for i, c in enumerate(cols):
-        aggs[f"lo{i}"] = F.min(F.col(c).cast("double"))
-        aggs[f"hi{i}"] = F.max(F.col(c).cast("double"))
+        aggs[f"lo{i}"] = f"min(CAST(`{c}` AS DOUBLE))"
+        aggs[f"hi{i}"] = f"max(CAST(`{c}` AS DOUBLE))"
     with_stats = df.withColumn("_s", _stats_column(df, aggs))
-    scaled = []
-    for i, (c, o) in enumerate(zip(cols, outs)):
-        lo, hi = F.col(f"_s.lo{i}"), F.col(f"_s.hi{i}")
-        scaled.append(F.when(hi == lo, F.lit(0.5))
-                      .otherwise((F.col(c).cast("double") - lo) / (hi - lo)).alias(o))
+    scaled = [F.expr(f"CASE WHEN _s.hi{i} = _s.lo{i} THEN CAST(0.5 AS DOUBLE) "
+                     f"ELSE (CAST(`{c}` AS DOUBLE) - _s.lo{i}) / (_s.hi{i} - _s.lo{i}) END").alias(o)
+              for i, (c, o) in enumerate(zip(cols, outs))]
     return with_stats.select(*keep, *scaled)
 
 
