@@ -54,8 +54,9 @@ class SegmentRules:
     id_default_name: str = "at_risk"
     # Largest number of centres accepted when centres are inlined into a plan.
     max_centroids: int = 64
-    # Partitions the points are laid out in before fitting, for reproducible fits.
-    fit_partitions: int = 8
+    # Partitions the points are laid out in before fitting, for reproducible fits;
+    # None uses the session's spark.sql.shuffle.partitions.
+    fit_partitions: int | None = None
 
 
 @dataclass(frozen=True)

@@ -133,13 +133,16 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str] = NORM_COLUMNS, rules: Seg
     """Fit k-means on ``cols`` of ``points``.
 
     MLlib's result depends on how the points are partitioned, so the points
-    are first laid out by a hash of ``key`` and sorted within partitions: the
-    same input then always gives the same centres.
+    are first laid out by a hash of ``key`` into a fixed number of partitions
+    (``rules.fit_partitions``, default the session's shuffle partitions) and
+    sorted within partitions: the same input and settings then always give
+    the same centres.
     """
     if points.limit(1).count() == 0:
         raise ValueError("no points to cluster: no customer has complete measures")
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points.select(key, *cols))
-    laid_out = assembled.repartition(rules.fit_partitions, key).sortWithinPartitions(key)
+    parts = rules.fit_partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = assembled.repartition(parts, key).sortWithinPartitions(key)
     km = KMeans(k=k or rules.k, maxIter=rules.max_iter, seed=rules.seed, tol=rules.tol,
                 featuresCol="_features", predictionCol="_cluster")
     return km.fit(laid_out)
