@@ -202,3 +202,15 @@ def tier_gender_cube(seg: DataFrame) -> DataFrame:
     """Customers by tier and gender with every subtotal and the grand total (null = all)."""
     labelled = seg.select("customer_value_level", gender_label(F.col("gender")).alias("gender"))
     return labelled.cube("customer_value_level", "gender").agg(_n().alias("n"))
+
+
+def churn_rate_by(seg: DataFrame, labels: DataFrame, dimension: str) -> DataFrame:
+    """Observed churn per value of ``dimension`` among labelled segment customers.
+
+    ``labelled`` and ``churned`` count customers; ``churn_pct`` is the share
+    that churned (percent, 2 decimals, half up). Shows whether tiers or
+    segments separate customers who later left.
+    """
+    joined = seg.select("user_id", dimension).join(labels.select("user_id", "churned"), "user_id")
+    g = joined.groupBy(dimension).agg(_n().alias("labelled"), F.count_if(F.col("churned") == 1).alias("churned"))
+    return g.withColumn("churn_pct", pct_half_up(F.col("churned"), F.col("labelled")))

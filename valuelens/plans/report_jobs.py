@@ -107,3 +107,13 @@ def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_gender_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by tier and gender with all subtotals."""
     return reports.tier_gender_cube(_seg(spark, data_dir))
+
+
+def churn_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate per value tier among labelled customers."""
+    return reports.churn_rate_by(_seg(spark, data_dir), churn_labels(spark, data_dir), "customer_value_level")
+
+
+def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate per named segment among labelled customers."""
+    return reports.churn_rate_by(_seg(spark, data_dir), churn_labels(spark, data_dir), "segment")

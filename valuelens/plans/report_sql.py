@@ -123,3 +123,15 @@ TIER_GENDER_CUBE_SQL = _over_seg("""
 SELECT customer_value_level, CASE gender WHEN 1 THEN 'male' WHEN 2 THEN 'female' END AS gender,
        count(*)::BIGINT AS n
 FROM seg GROUP BY CUBE (customer_value_level, 2)""")
+
+
+def _churn_rate(dimension: str) -> str:
+    return _over_seg(f"""
+SELECT {dimension}, count(*)::BIGINT AS labelled, count(*) FILTER (WHERE l.churned = 1)::BIGINT AS churned,
+       {_pct('count(*) FILTER (WHERE l.churned = 1)', 'count(*)')} AS churn_pct
+FROM seg JOIN churn_labels l USING (user_id) GROUP BY {dimension}""")
+
+
+CHURN_RATE_BY_TIER_SQL = _churn_rate("customer_value_level")
+
+CHURN_RATE_BY_SEGMENT_SQL = _churn_rate("segment")
