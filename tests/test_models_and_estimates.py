@@ -117,3 +117,14 @@ def test_estimates_stay_within_their_bounds(spark, sf_dir):
             lo = values.index(row[est_col]) + 1
             hi = len(values) - values[::-1].index(row[est_col])
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_churn_model_evaluation_matches_a_brute_force_auc(spark, sf_dir):
+    row = model_jobs.churn_model_evaluation(spark, sf_dir).collect()[0]
+    held_out = model_jobs.churn_model_train(spark, sf_dir).collect()
+    assert row["customers"] == len(held_out) and row["churned"] == sum(r["churned"] for r in held_out)
+    assert math.isclose(row["auc"], _auc([(r["churn_probability"], r["churned"]) for r in held_out]), rel_tol=1e-9)
+    tp = sum(1 for r in held_out if r["churn_probability"] >= 0.5 and r["churned"] == 1)
+    pp = sum(1 for r in held_out if r["churn_probability"] >= 0.5)
+    assert row["precision"] == (tp / pp if pp else None)
+    assert row["recall"] == (tp / row["churned"] if row["churned"] else None)

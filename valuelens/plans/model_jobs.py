@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +55,26 @@ def segmentation_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = clustering.assign_nearest(points, centres, distance=None)
     return labelled.select("user_id", *features.NORM_COLUMNS, "cluster_label",
                            clustering.segment_name(F.col("cluster_label"), centres).alias("segment"))
+
+
+def churn_model_evaluation(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """One row judging the churn classifier on its held-out customers.
+
+    ``auc`` is the area under the ROC curve, computed by MLlib's evaluator on
+    every distinct score (no binning); precision and recall count customers
+    whose probability reaches ``threshold`` as predicted churners.
+    """
+    held_out = churn_model_train(spark, data_dir)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="churned",
+                                        metricName="areaUnderROC", numBins=0).evaluate(
+        held_out.withColumn("churned", F.col("churned").cast("double")))
+    predicted = F.col("churn_probability") >= threshold
+    counts = held_out.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("churned") == 1).alias("churned"),
+        F.count_if(predicted & (F.col("churned") == 1)).alias("_tp"),
+        F.count_if(predicted).alias("_pp"))
+    return counts.select(
+        "customers", "churned", F.lit(auc).alias("auc"),
+        F.try_divide(F.col("_tp").cast("double"), F.col("_pp")).alias("precision"),
+        F.try_divide(F.col("_tp").cast("double"), F.col("churned")).alias("recall"))
