@@ -131,14 +131,14 @@ def customer_value_report(spark: SparkSession, data_dir: str, export_path: str |
     """The report over an exported segment table, in long form (section, label, metric, value).
 
     With no ``export_path`` a segmentation run is made first and its export is
-    reported on. The segment table is read once and cached for the report's
-    nine small aggregates.
+    reported on. The exported CSV is parsed once into a checkpoint, and the
+    report's nine small aggregates read that copy.
     """
     if export_path is None:
         seg = customer_value_segmentation(spark, data_dir)
     else:
         seg = segment_store.load_segments(spark, export_path)
-    tables = report_tables(spark, seg)
+    tables = report_tables(spark, reliable(seg))
     parts = []
     for section, df in tables.items():
         label = REPORT_LABELS[section]
