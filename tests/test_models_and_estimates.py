@@ -128,3 +128,20 @@ def test_churn_model_evaluation_matches_a_brute_force_auc(spark, sf_dir):
     pp = sum(1 for r in held_out if r["churn_probability"] >= 0.5)
     assert row["precision"] == (tp / pp if pp else None)
     assert row["recall"] == (tp / row["churned"] if row["churned"] else None)
+
+
+def test_saved_model_assigns_like_the_fit(spark, sf_dir, tmp_path):
+    model_dir = str(tmp_path / "model")
+    fit = segment_jobs.kmeans_fit_segments(spark, sf_dir, model_dir).collect()
+    assigned = segment_jobs.assign_segments_with_saved_model(spark, sf_dir, model_dir).collect()
+    sizes = {}
+    for r in assigned:
+        sizes[r["cluster_label"]] = sizes.get(r["cluster_label"], 0) + 1
+    assert sizes == {r["cluster_id"]: r["size"] for r in fit}
+    assert {r["segment"] for r in assigned} <= {"high_value", "core", "general", "at_risk"}
+    points = {r["user_id"]: r for r in segment_jobs.rfm_minmax_scaled(spark, sf_dir).collect()}
+    centres = {r["cluster_id"]: np.array([r["r_norm"], r["f_norm"], r["m_norm"]]) for r in fit}
+    for r in assigned[:200]:
+        p = points[r["user_id"]]
+        x = np.array([p["r_norm"], p["f_norm"], p["m_norm"]])
+        assert math.isclose(r["distance"], float(((x - centres[r["cluster_label"]]) ** 2).sum()), rel_tol=1e-9, abs_tol=1e-12)

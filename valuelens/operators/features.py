@@ -62,6 +62,25 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], outs: Sequence[str], keep:
     return with_stats.select(*keep, *scaled)
 
 
+def minmax_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row of per-column minimum and maximum (``lo_<col>``, ``hi_<col>``): a fitted min-max scaler."""
+    return df.agg(*[F.expr(f"min(CAST(`{c}` AS DOUBLE))").alias(f"lo_{c}") for c in cols],
+                  *[F.expr(f"max(CAST(`{c}` AS DOUBLE))").alias(f"hi_{c}") for c in cols])
+
+
+def minmax_with_bounds(df: DataFrame, cols: Sequence[str], outs: Sequence[str], bounds: dict[str, float],
+                       keep: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Min-max scaling with bounds fitted earlier (values outside them fall outside [0, 1])."""
+    def literal(v: float) -> str:
+        return f"CAST('{float(v)!r}' AS DOUBLE)"
+    scaled = []
+    for c, o in zip(cols, outs):
+        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        scaled.append(F.expr(f"CAST(0.5 AS DOUBLE)" if hi == lo else
+                             f"(CAST(`{c}` AS DOUBLE) - {literal(lo)}) / {literal(hi - lo)}").alias(o))
+    return df.select(*keep, *scaled)
+
+
 NORM_COLUMNS = ("r_norm", "f_norm", "m_norm")
 STD_COLUMNS = ("r_std", "f_std", "m_std")
 

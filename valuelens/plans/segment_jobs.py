@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +64,46 @@ def name_segments_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_fit_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit four-cluster k-means on the 0-1 measures; centres with their sizes.
 
-    The fitted model is saved (to ``model_dir`` or a fresh workspace folder)
-    so later runs can assign customers without refitting.
+    The fitted model and the scaling bounds it was fitted under are saved (to
+    ``model_dir`` or a fresh workspace folder) so later runs can assign
+    customers without refitting; see ``assign_segments_with_saved_model``.
     """
-    points = reliable(rfm_minmax_scaled(spark, data_dir))
+    model_dir = model_dir or new_dir(spark, "kmeans_model")
+    complete = features.complete_measures(rfm_scored_customers(spark, data_dir))
+    bounds = features.minmax_bounds(complete, features.RFM_FEATURES).collect()[0]
+    spark.createDataFrame([bounds]).coalesce(1).write.mode("errorifexists").parquet(f"{model_dir}/scaling")
+    points = reliable(features.minmax_with_bounds(complete, features.RFM_FEATURES, features.NORM_COLUMNS,
+                                                  bounds.asDict()))
     model = clustering.fit_kmeans(points, rules=SEGMENTS)
-    model.save(model_dir or new_dir(spark, "kmeans_model"))
+    model.save(f"{model_dir}/kmeans")
     sizes = clustering.cluster_sizes_with_centres(points, clustering.model_centres(model), spark)
     return _small_result(spark, sizes)
 
 
+def assign_with_saved_model(spark: SparkSession, scored: DataFrame, model_dir: str) -> DataFrame:
+    """Segment scored customers with a model saved by ``kmeans_fit_segments``.
+
+    Customers are scaled with the saved bounds, not with bounds of the new
+    data, so the same customer gets the same point as at fitting time.
+    """
+    bounds = spark.read.parquet(f"{model_dir}/scaling").collect()[0].asDict()
+    points = features.minmax_with_bounds(features.complete_measures(scored), features.RFM_FEATURES,
+                                         features.NORM_COLUMNS, bounds)
+    centres = clustering.with_rank_names(spark, clustering.model_centres(KMeansModel.load(f"{model_dir}/kmeans")),
+                                         SEGMENTS)
+    labelled = clustering.assign_nearest(points, centres)
+    return labelled.select("user_id", "cluster_label",
+                           clustering.segment_name(F.col("cluster_label"), centres).alias("segment"), "distance")
+
+
+def assign_segments_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Segment every scaled customer with a saved k-means model (fitting and saving one first if none is given)."""
+    if model_dir is None:
+        model_dir = new_dir(spark, "kmeans_model")
+        kmeans_fit_segments(spark, data_dir, model_dir)
+    return assign_with_saved_model(spark, rfm_scored_customers(spark, data_dir), model_dir)
+
+
 def _small_result(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialize a result of a few rows (one per centre or per k) on the driver."""
     return spark.createDataFrame(df.collect(), df.schema)
