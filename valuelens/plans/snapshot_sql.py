@@ -48,13 +48,17 @@ def half_up_2(expr: str) -> str:
     return f"round(CAST(CAST(({expr})::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE"
 
 
-def scored_cte(source: str = "subscriber_snapshot") -> str:
-    """Scored customers as CTE ``scored`` (measures in ``fm``)."""
-    return clean_cte(source) + f""",
+def scoring_ctes(rows: str) -> str:
+    """CTEs measuring and scoring every row of CTE ``rows`` (which has pay_date, pay_num, pay_times).
+
+    ``fm`` holds the measures, ``scores`` the three scores, ``tiered`` all columns
+    plus total and tier, and ``scored`` the scored-customer columns.
+    """
+    return f""",
 measured AS (
   SELECT *, date_diff('day', pay_date, DATE '2016-07-20')::INTEGER AS R,
          (date_diff('day', DATE '2016-06-01', pay_date) + 1)::INTEGER AS consume_days
-  FROM clean
+  FROM {rows}
 ),
 monthly AS (
   SELECT *, (CASE WHEN consume_days <= 30 THEN 1 ELSE ceil(consume_days / 30.0) END)::BIGINT AS consume_months
@@ -72,16 +76,24 @@ scores AS (
     (CASE WHEN M >= 1000 THEN 5 WHEN M >= 500 THEN 4 WHEN M >= 200 THEN 3 WHEN M >= 50 THEN 2 ELSE 1 END)::INTEGER AS M_score
   FROM fm
 ),
-scored AS (
-  SELECT user_id, gender, age, R, F, M, R_score, F_score, M_score,
-         (R_score + F_score + M_score)::INTEGER AS rfm_total_score,
+tiered AS (
+  SELECT *, (R_score + F_score + M_score)::INTEGER AS rfm_total_score,
          CASE WHEN R_score + F_score + M_score >= 12 THEN 'high' WHEN R_score + F_score + M_score >= 9 THEN 'medium'
-              WHEN R_score + F_score + M_score >= 6 THEN 'general' ELSE 'low' END AS customer_value_level,
-         is_repeat_customer
+              WHEN R_score + F_score + M_score >= 6 THEN 'general' ELSE 'low' END AS customer_value_level
   FROM scores
+),
+scored AS (
+  SELECT user_id, gender, age, R, F, M, R_score, F_score, M_score, rfm_total_score, customer_value_level,
+         is_repeat_customer
+  FROM tiered
 )"""
 
 
+def scored_cte(source: str = "subscriber_snapshot") -> str:
+    """Scored customers as CTE ``scored`` (measures in ``fm``)."""
+    return clean_cte(source) + scoring_ctes("clean")
+
+
 SCORED_CTE = scored_cte()
 
 SIX = "user_id, gender, age, last_pay_time, pay_num, pay_times"
@@ -165,3 +177,28 @@ RFM_SCORE_MATRIX_SQL = "WITH " + SCORED_CTE + """
 SELECT R_score, F_score, M_score, count(*)::BIGINT AS n, any_value(rfm_total_score) AS rfm_total_score,
        any_value(customer_value_level) AS customer_value_level
 FROM scored GROUP BY R_score, F_score, M_score"""
+
+# Every valid row scored on its own (row filters and caps, no de-duplication),
+# then the earliest and latest extract per customer, ties by the survivor order.
+VALUE_TIER_MIGRATION_SQL = "WITH " + f"""
+valid AS (
+  SELECT * FROM (
+    SELECT NULLIF(trim(user_id, ' ' || chr(9)), '') AS user_id, gender, age,
+           NULLIF(trim(last_pay_time, ' ' || chr(9)), '') AS last_pay_time, pay_num, pay_times, extract_ts
+    FROM subscriber_snapshot
+  ) t
+  WHERE {ROW_FILTERS} AND pay_num < 100000 AND pay_times < 100
+),
+dated AS (SELECT *, {PAY_DATE_EXPR} AS pay_date FROM valid)""" + scoring_ctes("dated") + f""",
+ranked AS (
+  SELECT user_id, extract_ts, customer_value_level,
+         row_number() OVER (PARTITION BY user_id ORDER BY extract_ts, {SURVIVOR_ORDER}) AS first_rn,
+         row_number() OVER (PARTITION BY user_id ORDER BY extract_ts DESC, {SURVIVOR_ORDER}) AS last_rn
+  FROM tiered
+),
+moves AS (
+  SELECT f.customer_value_level AS from_tier, l.customer_value_level AS to_tier
+  FROM ranked f JOIN ranked l ON f.user_id = l.user_id AND f.first_rn = 1 AND l.last_rn = 1
+  WHERE f.extract_ts < l.extract_ts
+)
+SELECT from_tier, to_tier, count(*)::BIGINT AS customers FROM moves GROUP BY from_tier, to_tier"""
