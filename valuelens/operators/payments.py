@@ -10,6 +10,8 @@ customer is one row however many payments it made.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -212,7 +214,8 @@ def heavy_payers(log: DataFrame, min_share: float = 0.01, rules: PaymentRules =
     paid = log.filter(successful(log, rules) & F.col("user_id").isNotNull()).select("pay_id", "user_id")
     counts = distinct_payments(paid).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
+    share = Fraction(str(min_share))
     return (counts.withColumn("_total", total)
-            .filter(F.col("_n") * 1.0 >= F.col("_total") * F.lit(min_share))
+            .filter(F.col("_n") * share.denominator >= F.col("_total") * share.numerator)
             .select("user_id", F.col("_n").cast("double").alias("payments_est"),
                     (F.col("_n") / F.col("_total")).alias("share")))

@@ -118,3 +118,8 @@ SELECT user_id, early::DOUBLE / 100 AS early_spend, late::DOUBLE / 100 AS late_s
        CASE WHEN late >= 50000 AND late >= early THEN 'golden'
             WHEN early > 0 AND late * 10 <= early * 7 THEN 'declining' ELSE 'steady' END AS trend
 FROM per_user"""
+
+APPROX_HEAVY_PAYERS_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + """,
+counts AS (SELECT user_id, count(*) AS n FROM pays WHERE status = 'success' AND user_id IS NOT NULL GROUP BY user_id),
+total AS (SELECT sum(n) AS t FROM counts)
+SELECT user_id, n::DOUBLE AS payments_est, n / t AS share FROM counts, total WHERE n * 100 >= t"""
