@@ -205,3 +205,28 @@ def test_scan_csv_reads_well_formed_files_with_or_without_a_schema(spark):
     inferred = extract_csv.scan_csv(spark, folder, schema=None)
     assert inferred.schema["pay_num"].dataType.simpleString() == "double"
     assert inferred.schema["age"].dataType.simpleString() == "string"   # "abc" turns the column to text
+
+
+def test_incremental_rescoring_ignores_batch_order_and_split(spark):
+    from valuelens.operators import cleaning, rfm
+    from valuelens.operators.rescoring import ScoreLog
+    from valuelens.plans.upsert_jobs import apply_extract
+
+    d1, d2, d3 = (dt.datetime(2016, 7, day) for day in (19, 20, 21))
+    rows = [("a", 1, 30, "2016/7/1", 100.0, 3, d1, None), ("a", 1, 30, "2016/7/15", 900.0, 9, d2, None),
+            ("b", 2, 40, "2016/7/2", 50.0, 2, d1, None), ("b", 2, 40, None, 50.0, 2, d3, None),   # newest row fails cleaning
+            ("c", 1, 25, "2016/6/2", 10.0, 1, d2, None), ("c", 1, 25, "2016/6/3", 10.0, 1, d1, None),
+            ("d", 1, 99, "2016/7/2", 10.0, 1, d3, None), (" e", 2, 33, "2016/7/10", 70.0, 4, d3, "x")]
+    table_rows = upsert.latest_per_customer(upsert.keyed(spark.createDataFrame(rows, SNAP_SCHEMA)))
+    expected = sorted(rfm.score_customers(cleaning.clean_customers(table_rows.select(*cleaning.SNAPSHOT_COLUMNS),
+                                                                   keep_pay_date=True)).collect())
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r[6], []).append(r)
+    for order in ([d1, d2, d3], [d3, d1, d2], [d2, d3, d1]):
+        root = tempfile.mkdtemp(prefix="rescore-")
+        table, scores = upsert.CustomerTable(spark, f"{root}/current"), ScoreLog(spark, root)
+        for i, day in enumerate(order):
+            apply_extract(table, scores, spark.createDataFrame(by_day[day], SNAP_SCHEMA), i)
+        apply_extract(table, scores, spark.createDataFrame(by_day[order[0]], SNAP_SCHEMA), len(order))  # re-run
+        assert sorted(scores.current().collect()) == expected
