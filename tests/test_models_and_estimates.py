@@ -145,3 +145,16 @@ def test_saved_model_assigns_like_the_fit(spark, sf_dir, tmp_path):
         p = points[r["user_id"]]
         x = np.array([p["r_norm"], p["f_norm"], p["m_norm"]])
         assert math.isclose(r["distance"], float(((x - centres[r["cluster_label"]]) ** 2).sum()), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_segmentation_run_keeps_its_centres_and_labels_are_nearest(spark, sf_dir, tmp_path):
+    run_dir = str(tmp_path / "run")
+    seg = run_jobs.customer_value_segmentation(spark, sf_dir, run_dir=run_dir).collect()
+    saved = spark.read.parquet(f"{run_dir}/centres").collect()
+    centres = [clustering.Centre(r["cluster_id"], (r["r_norm"], r["f_norm"], r["m_norm"]), r["segment"]) for r in saved]
+    points = segment_jobs.rfm_minmax_scaled(spark, sf_dir)
+    labelled = {r["user_id"]: r["cluster_label"] for r in _check_fit(points, centres)}
+    names = {c.cluster_id: c.segment for c in centres}
+    assert all(labelled[r["user_id"]] == r["cluster_label"] and names[r["cluster_label"]] == r["segment"] for r in seg)
+    for part in ("quality_audit", "cleaning_summary", "repeat_rate", "kmeans_model"):
+        assert (tmp_path / "run" / part).exists()
