@@ -31,21 +31,23 @@ def trim_text_fields(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.select(*[trim_to_null(c).alias(c) if c in trimmed else F.col(c) for c in (columns or df.columns)])
 
 
+# Row predicates. A filter drops rows whose predicate is null, so a null field
+# fails each check; the plain comparisons also push down into the Parquet scan.
+
 def has_required() -> Column:
     return F.col("user_id").isNotNull() & F.col("last_pay_time").isNotNull()
 
 
 def has_valid_demographics(rules: RfmRules) -> Column:
-    return (F.col("gender").isin(*rules.genders)
-            & F.col("age").between(rules.min_age, rules.max_age)).eqNullSafe(True)
+    return F.col("gender").isin(*rules.genders) & F.col("age").between(rules.min_age, rules.max_age)
 
 
 def has_positive_spend() -> Column:
-    return ((F.col("pay_num") > 0) & (F.col("pay_times") > 0)).eqNullSafe(True)
+    return (F.col("pay_num") > 0) & (F.col("pay_times") > 0)
 
 
 def within_caps(rules: RfmRules) -> Column:
-    return ((F.col("pay_num") < rules.max_amount) & (F.col("pay_times") < rules.max_times)).eqNullSafe(True)
+    return (F.col("pay_num") < rules.max_amount) & (F.col("pay_times") < rules.max_times)
 
 
 def quality_audit(raw: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def rejects_with_reason(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFra
     chosen = pick_one_per_key(groups.withColumn("_pay_date", parse_pay_date("last_pay_time")),
                               ["user_id"], survivor_order(), SNAPSHOT_COLUMNS)
     chosen = chosen.select("user_id", F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "user_id"]).alias("_chosen"),
-                           within_caps(rules).alias("_keep"))
+                           F.coalesce(within_caps(rules), F.lit(False)).alias("_keep"))
     g = groups.join(chosen, "user_id")
     is_chosen = F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "user_id"]).eqNullSafe(F.col("_chosen"))
     # For the chosen row one copy is kept (or is over_cap); every other copy is a duplicate.
