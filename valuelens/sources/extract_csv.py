@@ -12,6 +12,9 @@ parse is malformed.
 One pass writes both outcomes into one Parquet table partitioned by
 ``record_status``, so the accepted rows and the quarantine always come from
 the same parse and every consumer sees the same split.
+
+A record is one line: extract files do not quote line breaks, and a line
+holding an unterminated quote is reported as malformed.
 """
 
 from __future__ import annotations
