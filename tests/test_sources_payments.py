@@ -20,7 +20,8 @@ FILE_A = [HEADER, "c1,1,30,2016/7/1,100.5,2", "  c2 , 2 , 41 , 2016/07/02 , 80 ,
           "c5,1,25,2016/7/3,60,1,extra", "c6,1,abc,2016/7/3,60,1", "", '"U1,x",1,31,2016/07/18,53.55,3',
           "U2,1,31,2016/07/18,1.2e3,+3", "U3,1,31,x,NaN,3", "U4,1,31,x,12.5 CNY,3", "U5,4 5,31,x,1,3",
           HEADER, "   ", "Ｕ0001,1,52,2016/7/9,184.92,3", "U6,１２,31,x,1,3", "U7,1,31,x,¥88,3"]
-FILE_B = [HEADER, "b1,2,50,2016/6/1,10,1", "b1,2,50,2016/6/1,10,1", "b2,,,,,"]
+FILE_B = [HEADER, "b1,2,50,2016/6/1,10,1", "b1,2,50,2016/6/1,10,1", "b2,,,,,", '"b3,1,30,2016/7/1,10,1',
+          "b4,1,30,2016/7/1,10,1"]
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 DOUBLE = re.compile(r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$")
