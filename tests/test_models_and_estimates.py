@@ -156,5 +156,8 @@ def test_segmentation_run_keeps_its_centres_and_labels_are_nearest(spark, sf_dir
     labelled = {r["user_id"]: r["cluster_label"] for r in _check_fit(points, centres)}
     names = {c.cluster_id: c.segment for c in centres}
     assert all(labelled[r["user_id"]] == r["cluster_label"] and names[r["cluster_label"]] == r["segment"] for r in seg)
-    for part in ("quality_audit", "cleaning_summary", "repeat_rate", "kmeans_model"):
-        assert (tmp_path / "run" / part).exists()
+    summary = spark.read.parquet(f"{run_dir}/summary").collect()[0]
+    assert summary["kept_rows"] == snapshot_jobs.clean_snapshot(spark, sf_dir).count()
+    assert summary["raw_rows"] == summary["total_rows"] == summary["kept_rows"] + summary["removed_rows"]
+    assert summary["repeat_customers"] <= summary["cleaned_customers"] == summary["kept_rows"]
+    assert (tmp_path / "run" / "kmeans_model").exists()

@@ -20,11 +20,6 @@ from valuelens.sources.workspace import new_dir, reliable
 SEGMENTS = SegmentRules()
 
 
-def _keep(spark: SparkSession, rows: list, schema, path: str) -> None:
-    """Keep a one-row run summary with the run, as Parquet."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
-
-
 def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                                 export_root: str | None = None,
                                 window_start: dt.date = RfmRules.window_start,
@@ -32,9 +27,9 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
                                 rules: SegmentRules = SEGMENTS) -> DataFrame:
     """Audit, clean, score, fit four segments and export the segment table; return the export.
 
-    Kept with the run (under ``run_dir``): the quality audit, the cleaning
-    summary, the repeat rate over cleaned customers, the fitted model and its
-    named centres. The scored customers are checkpointed once to the shared
+    Kept with the run (under ``run_dir``): one summary row with the quality
+    audit, the cleaning summary and the repeat rate over cleaned customers;
+    the fitted model; and its named centres. The scored customers are checkpointed once to the shared
     checkpoint folder and feed the summaries, the fit and the export. Errors
     propagate to the caller; the export becomes the current one only when its
     write has committed.
@@ -44,19 +39,23 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
     export_root = export_root or f"{run_dir}/export"
     raw = snapshot(spark, data_dir)
 
-    audit = cleaning.quality_audit(raw)
-    audit_row = audit.collect()
-    _keep(spark, audit_row, audit.schema, f"{run_dir}/quality_audit")
-
+    audit = cleaning.quality_audit(raw).collect()[0]
     scored = reliable(rfm.score_customers(cleaning.clean_customers(raw, r_rules, keep_pay_date=True), r_rules))
-    rate = rfm.repeat_rate(scored)
-    rate_row = rate.collect()
-    _keep(spark, rate_row, rate.schema, f"{run_dir}/repeat_rate")
-    counts = spark.createDataFrame([(audit_row[0]["total_rows"], rate_row[0]["cleaned_customers"])],
-                                   "raw_rows BIGINT, kept_rows BIGINT")
-    summary = counts.select("raw_rows", (F.col("raw_rows") - F.col("kept_rows")).alias("removed_rows"),
-                            "kept_rows", pct_half_up(F.col("kept_rows"), F.col("raw_rows")).alias("kept_pct"))
-    _keep(spark, summary.collect(), summary.schema, f"{run_dir}/cleaning_summary")
+    rate = rfm.repeat_rate(scored).collect()[0]
+    # One summary row per run: the quality audit, the cleaning summary and the repeat rate.
+    counts = spark.createDataFrame(
+        [(audit["total_rows"], audit["bad_id"], audit["null_date"], audit["bad_amount"], audit["bad_count"],
+          rate["repeat_customers"], rate["cleaned_customers"], rate["repeat_pct"])],
+        "total_rows BIGINT, bad_id BIGINT, null_date BIGINT, bad_amount BIGINT, bad_count BIGINT, "
+        "repeat_customers BIGINT, cleaned_customers BIGINT, repeat_pct DOUBLE")
+    summary = counts.select(
+        "total_rows", "bad_id", "null_date", "bad_amount", "bad_count",
+        F.col("total_rows").alias("raw_rows"),
+        (F.col("total_rows") - F.col("cleaned_customers")).alias("removed_rows"),
+        F.col("cleaned_customers").alias("kept_rows"),
+        pct_half_up(F.col("cleaned_customers"), F.col("total_rows")).alias("kept_pct"),
+        "repeat_customers", "cleaned_customers", "repeat_pct")
+    summary.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/summary")
 
     model = clustering.fit_kmeans(features.rfm_minmax(scored), rules=rules)
     model.save(f"{run_dir}/kmeans_model")
