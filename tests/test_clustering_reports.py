@@ -160,3 +160,20 @@ def test_fitting_no_points_is_a_clear_error(spark):
     empty = spark.createDataFrame([], "user_id STRING, r_norm DOUBLE, f_norm DOUBLE, m_norm DOUBLE")
     with pytest.raises(ValueError, match="no points"):
         clustering.fit_kmeans(empty)
+
+
+def test_report_has_seven_kpis_and_eight_charts(spark, tmp_path):
+    from valuelens.plans import run_jobs
+    from valuelens.sources import segment_store
+    rows = _seg_rows(list(range(20, 60)), genders=[1, 2], tiers=["high", "medium", "general", "low"],
+                     ms=[10.0, 600.0], repeats=[1, 0, 1])
+    seg = spark.createDataFrame(rows, SEG_SCHEMA)
+    export = segment_store.export_csv(seg, str(tmp_path / "exports"))
+    report = run_jobs.customer_value_report(spark, "unused", export_path=export).collect()
+    sections = {r["section"] for r in report}
+    assert sections == set(run_jobs.REPORT_LABELS)
+    kpis = {r["metric"]: r["value"] for r in report if r["section"] == "kpis"}
+    assert set(kpis) == {"customers", "avg_age", "male_pct", "female_pct", "repeat_pct", "avg_m", "high_tier_avg_m"}
+    assert kpis["customers"] == 40 and kpis["male_pct"] + kpis["female_pct"] == 100.0
+    bins = [r for r in report if r["section"] == "age_histogram" and r["metric"] == "n"]
+    assert len(bins) == 15 and sum(r["value"] for r in bins) == 40
