@@ -79,7 +79,28 @@ class PaymentLedger:
 
     def new_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's payments that no earlier batch accepted, one row per ``pay_id``."""
-        fresh = distinct_payments(batch.select(*PAYMENT_COLUMNS)).withColumn("pay_date", day_of("pay_ts"))
+        return self._unseen(distinct_payments(batch.select(*PAYMENT_COLUMNS)).withColumn("pay_date", day_of("pay_ts")),
+                            batch_id)
+
+    def accept(self, batch: DataFrame, batch_id: int, use=None) -> None:
+        """Record the batch's new payments, after ``use(new)`` if given (e.g. to update totals).
+
+        The deduplicated batch and the new payments are cached for the
+        micro-batch, so its files are read once.
+        """
+        fresh = distinct_payments(batch.select(*PAYMENT_COLUMNS)).withColumn("pay_date", day_of("pay_ts")).persist()
+        new = None
+        try:
+            new = self._unseen(fresh, batch_id).persist()
+            if use is not None:
+                use(new)
+            self.record(new, batch_id)
+        finally:
+            if new is not None:
+                new.unpersist()
+            fresh.unpersist()
+
+    def _unseen(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         seen = self.history(batch_id)
         if seen is None:
             return fresh
@@ -114,7 +135,7 @@ def start_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
     ledger = PaymentLedger(spark, sink_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        ledger.record(ledger.new_payments(batch, batch_id), batch_id)
+        ledger.accept(batch, batch_id)
 
     writer = payment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(ingest)
     return _run(writer, checkpoint_dir, once)
@@ -141,18 +162,16 @@ def start_customer_state(spark: SparkSession, source_dir: str, state_dir: str, c
     ledger = PaymentLedger(spark, f"{state_dir}/accepted")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        paid = batch.filter((F.col("status") == rules.success_status) & F.col("user_id").isNotNull()
-                            & (F.col("amount") > 0))
-        new = ledger.new_payments(paid, batch_id).persist()
-        try:
+        def append_changes(new: DataFrame) -> None:
             (new.groupBy("user_id")
              .agg(F.max("pay_ts").alias("last_pay_ts"), F.sum(to_cents("amount")).alias("cents"),
                   F.count(F.lit(1)).alias("pay_times"))
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("append").parquet(f"{state_dir}/changes"))
-            ledger.record(new, batch_id)
-        finally:
-            new.unpersist()
+
+        paid = batch.filter((F.col("status") == rules.success_status) & F.col("user_id").isNotNull()
+                            & (F.col("amount") > 0))
+        ledger.accept(paid, batch_id, use=append_changes)
 
     writer = payment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(update)
     return _run(writer, checkpoint_dir, once)
@@ -190,7 +209,7 @@ def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, qu
     quarantine = PaymentLedger(spark, quarantine_dir)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        quarantine.record(quarantine.new_payments(batch.filter(is_late(rules)), batch_id), batch_id)
+        quarantine.accept(batch.filter(is_late(rules)), batch_id)
 
     q_late = _run(stream.writeStream.foreachBatch(set_aside), f"{checkpoint_root}/quarantine", once)
 
