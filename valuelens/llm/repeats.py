@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.llm.common import BROADCAST_ROWS, written
-from valuelens.llm.common import broadcast_if_small
+from valuelens.llm.common import BROADCAST_ROWS, broadcast_if_small, written
 from valuelens.llm.windows import paths, window_hashes
 
 Tokens = Callable[[str | None], np.ndarray]
+#: Rows that a task hands over at once.
+BATCH = 1 << 16
 
 
 def repeated_ranges(docs: DataFrame, tokens: Tokens, window: int, part: int, anywhere: bool) -> DataFrame:
@@ -53,25 +54,48 @@ def with_ranges(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def _paths(docs: DataFrame, tokens: Tokens, window: int, part: int) -> DataFrame:
+    def of(rows: pd.DataFrame) -> Iterator[dict]:
+        for doc_id, text in zip(rows["doc_id"], rows["text"]):
+            for p in paths(tokens(text), window, part):
+                yield {"key": p.key, "content": p.content, "doc_id": doc_id, "start": p.start, "count": p.count}
+
+    return docs.mapInPandas(_in_batches(of), "key long, content long, doc_id long, start long, count long")
+
+
+def _in_batches(of: Callable[[pd.DataFrame], Iterator[dict]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Gathers the many small groups of rows that ``of`` makes: columns as arrays, the first of which gives the length."""
+    def joined(groups: list[dict]) -> pd.DataFrame:
+        sizes = [len(next(iter(g.values()))) for g in groups]
+        columns = {}
+        for name, first in groups[0].items():
+            values = [g[name] for g in groups]
+            values = np.concatenate(values) if isinstance(first, np.ndarray) else np.repeat(np.array(values, np.int64), sizes)
+            columns[name] = values.view(np.int64)
+        return pd.DataFrame(columns)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups, size = [], 0
         for rows in batches:
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                for p in paths(tokens(text), window, part):
-                    yield pd.DataFrame({"key": p.key.view(np.int64), "content": p.content.view(np.int64), "doc_id": doc_id,
-                                        "start": p.start, "count": p.count})
+            for group in of(rows):
+                groups.append(group)
+                size += len(next(iter(group.values())))
+                if size >= BATCH:
+                    yield joined(groups)
+                    groups, size = [], 0
+        if groups:
+            yield joined(groups)
 
-    return docs.mapInPandas(run, "key long, content long, doc_id long, start long, count long")
+    return run
 
 
 def _shared_keys(docs: DataFrame, tokens: Tokens, window: int, part: int, anywhere: bool) -> DataFrame:
     """Keys of windows that can be repeated: those of more than one place, or of more than one document."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                for p in paths(tokens(text), window, part):
-                    yield pd.DataFrame({"key": p.key.view(np.int64), "doc_id": doc_id, "places": 1 + p.twice})
+    def of(rows: pd.DataFrame) -> Iterator[dict]:
+        for doc_id, text in zip(rows["doc_id"], rows["text"]):
+            for p in paths(tokens(text), window, part, find_twice=anywhere):
+                yield {"key": p.key, "doc_id": doc_id, "places": 1 + p.twice.astype(np.int64) if anywhere else 1}
 
-    rows = docs.mapInPandas(run, "key long, doc_id long, places long")
+    rows = docs.mapInPandas(_in_batches(of), "key long, doc_id long, places long")
     if anywhere:
         return rows.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key")
     return rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
@@ -79,14 +103,13 @@ def _shared_keys(docs: DataFrame, tokens: Tokens, window: int, part: int, anywhe
 
 def _repeated_windows(docs: DataFrame, opened: DataFrame, tokens: Tokens, window: int, anywhere: bool) -> DataFrame:
     """Repeated windows of the ``opened(doc_id, start, count, n)`` paths, each of which stands for ``n`` equal ones."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for doc_id, text, ranges in zip(rows["doc_id"], rows["text"], rows["ranges"]):
-                start, count, n = (np.array([r[c] for r in ranges], np.int64) for c in ("start", "count", "n"))
-                at, hashes = window_hashes(tokens(text), window, start, count)
-                yield pd.DataFrame({"hash": hashes.view(np.int64), "doc_id": doc_id, "start": at, "n": np.repeat(n, count)})
+    def of(rows: pd.DataFrame) -> Iterator[dict]:
+        for doc_id, text, ranges in zip(rows["doc_id"], rows["text"], rows["ranges"]):
+            start, count, n = (np.array([r[c] for r in ranges], np.int64) for c in ("start", "count", "n"))
+            at, hashes = window_hashes(tokens(text), window, start, count)
+            yield {"hash": hashes, "doc_id": doc_id, "start": at, "n": np.repeat(n, count)}
 
-    rows = with_ranges(docs, opened, "inner").mapInPandas(run, "hash long, doc_id long, start long, n long")
+    rows = with_ranges(docs, opened, "inner").mapInPandas(_in_batches(of), "hash long, doc_id long, start long, n long")
     rows = written(rows, "open_windows")
     if anywhere:
         groups = rows.groupBy("hash").agg(F.sum("n").alias("places")).where("places > 1").select("hash")
@@ -99,15 +122,14 @@ def _repeated_windows(docs: DataFrame, opened: DataFrame, tokens: Tokens, window
 
 def _merged(runs: DataFrame, window: int) -> DataFrame:
     """The tokens that runs of ``count`` windows from ``start`` cover, as ranges that don't touch."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for doc_id, start, count in zip(rows["doc_id"], rows["starts"], rows["counts"]):
-                order = np.argsort(start)
-                low = start[order]
-                high = np.maximum.accumulate(low + count[order] - 1 + window)
-                cuts = np.flatnonzero(low[1:] > high[:-1]) + 1
-                yield pd.DataFrame({"doc_id": doc_id, "start": low[np.append(0, cuts)], "end": high[np.append(cuts, len(low)) - 1]})
+    def of(rows: pd.DataFrame) -> Iterator[dict]:
+        for doc_id, start, count in zip(rows["doc_id"], rows["starts"], rows["counts"]):
+            order = np.argsort(start)
+            low = start[order]
+            high = np.maximum.accumulate(low + count[order] - 1 + window)
+            cuts = np.flatnonzero(low[1:] > high[:-1]) + 1
+            yield {"start": low[np.append(0, cuts)], "end": high[np.append(cuts, len(low)) - 1], "doc_id": doc_id}
 
     lists = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     return lists.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts")).mapInPandas(
-        run, "doc_id long, start long, end long")
+        _in_batches(of), "doc_id long, start long, end long")

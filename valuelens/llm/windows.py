@@ -56,7 +56,9 @@ class RollingHash:
 
     def every(self, length: int) -> np.ndarray:
         """The hash of each stretch of ``length`` tokens."""
-        return mixed((self.sums[length:] - self.sums[:len(self.sums) - length]) * self.scale[:len(self.sums) - length])
+        hashes = self.sums[length:] - self.sums[:len(self.sums) - length]
+        hashes *= self.scale[:len(hashes)]
+        return hashes
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash of each stretch ``[start, end)``; stretches of unequal length differ."""
@@ -69,18 +71,18 @@ class Paths:
 
     ``key`` depends on each window's tokens alone, so equal windows have equal keys
     wherever they occur. ``content`` identifies all tokens from the first
-    window's start to the last one's end. ``twice`` marks paths whose key occurs
-    more than once, in which two windows may be equal.
+    window's start to the last one's end.
     """
 
     key: np.ndarray
     content: np.ndarray
     start: np.ndarray
     count: np.ndarray
-    twice: np.ndarray
+    #: Whether the key occurs more than once in the path, so that two of its windows may be equal.
+    twice: np.ndarray | None
 
 
-def paths(tokens: np.ndarray, window: int, part: int) -> Iterator[Paths]:
+def paths(tokens: np.ndarray, window: int, part: int, find_twice: bool = False) -> Iterator[Paths]:
     """Cut all windows of ``tokens`` into paths. A window's key is the smallest hash of its stretches of ``part`` tokens."""
     for at in range(0, max(1, len(tokens) - window + 1), SLICE):
         piece = tokens[at:at + SLICE + window - 1]
@@ -91,14 +93,19 @@ def paths(tokens: np.ndarray, window: int, part: int) -> Iterator[Paths]:
         keys = _running(np.minimum, parts, width)
         start = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
         count = np.diff(np.append(start, len(keys)))
-        # Stretches that are the smallest of some window, in runs of equal hashes: one run for each path.
-        padded = np.concatenate((np.zeros(width - 1, np.uint64), keys, np.zeros(width - 1, np.uint64)))
-        least = parts[parts == _running(np.maximum, padded, width)]
-        runs = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        twice = np.diff(np.append(runs, len(least))) > 1
+        twice = _occurs_twice(parts, keys, width) if find_twice else None
         yield Paths(keys[start], rolling.of(start, start + count - 1 + window), start + at, count, twice)
 
 
+def _occurs_twice(parts: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
+    """For each path: whether several of its stretches have its key."""
+    padded = np.concatenate((np.zeros(width - 1, np.uint64), keys, np.zeros(width - 1, np.uint64)))
+    # Stretches that are the smallest of some window, in runs of equal hashes: one run for each path.
+    least = parts[parts == _running(np.maximum, padded, width)]
+    runs = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    return np.diff(np.append(runs, len(least))) > 1
+
+
 def window_hashes(tokens: np.ndarray, window: int, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of every window in the runs of ``count`` windows from ``start``."""
     at = np.repeat(start - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
