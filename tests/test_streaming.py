@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from valuelens.operators import payments
 from valuelens.streaming import payments as pstream
@@ -109,3 +110,28 @@ def test_snapshot_stream_merge_ignores_late_older_extracts(spark, work):
         sstream.start_snapshot_upsert(spark, source, f"{work}/table", f"{work}/ck").awaitTermination()
     got = {r["user_id"]: r["last_pay_time"] for r in sstream.current_customers(spark, f"{work}/table").collect()}
     assert got == {"a": "2016/7/9", "b": "2016/7/2"}
+
+
+def test_a_device_clock_that_runs_ahead_loses_no_later_payment(spark, work):
+    """Made-up payments: one is stamped five days ahead of its log time, and ordinary ones follow."""
+    day = lambda d, h=9: dt.datetime(2016, 6, d, h)
+    rows = [(1, "u1", day(1), day(1, 10), 5.0, "app", "success"), (2, "u1", day(6), day(1, 11), 7.0, "app", "success"),
+            (3, "u2", day(1, 12), day(2), 1.0, "app", "success"), (4, "u1", day(2), day(2, 10), 2.0, "web", "success"),
+            (5, "u1", day(6, 8), day(6), 3.0, "app", "success"), (6, "u3", day(6), day(7), 4.0, "app", "success")]
+    source = os.path.join(work, "source")
+    for i, row in enumerate(rows):
+        _arrive(spark, [row], source, i, 1_500_000_000)
+    for q in pstream.start_daily_totals(spark, source, f"{work}/totals", f"{work}/late", f"{work}/ck", max_files_per_trigger=1):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in pstream.daily_totals(spark, f"{work}/totals").collect())
+    assert got == [(dt.date(2016, 6, 1), "app", 2, 6.0, 2), (dt.date(2016, 6, 2), "web", 1, 2.0, 1), (dt.date(2016, 6, 6), "app", 3, 14.0, 2)]
+    assert got == sorted(tuple(r) for r in payments.daily_totals(spark.createDataFrame(rows, LOG_SCHEMA)).collect())
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, work):
+    at = dt.datetime(2016, 6, 1, 9)
+    rows = [(i, f"u{i}", at, at, 1.0, "app", "success") for i in range(200)]
+    ledger = pstream.PaymentLedger(spark, f"{work}/ledger")
+    ledger.record(spark.createDataFrame(rows, LOG_SCHEMA).withColumn("logged_date", F.to_date("logged_ts")).repartition(4), 0)
+    assert len([f for f in os.listdir(f"{work}/ledger/logged_date=2016-06-01") if f.endswith(".parquet")]) == 4
+    assert ledger.payments().count() == 200

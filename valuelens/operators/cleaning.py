@@ -89,11 +89,6 @@ def survivor_order():
             asc("age"), asc("gender"), asc("last_pay_time", "str")]
 
 
-def _passing_rows(raw: DataFrame, rules: RfmRules) -> DataFrame:
-    t = trim_text_fields(raw, SNAPSHOT_COLUMNS)
-    return t.filter(has_required() & has_valid_demographics(rules) & has_positive_spend())
-
-
 def dedup_customers(raw: DataFrame, rules: RfmRules = RfmRules(), keep_pay_date: bool = False) -> DataFrame:
     """One row per customer among rows passing the row filters, before outlier caps.
 
@@ -153,11 +148,10 @@ REJECT_REASONS = ("missing_id", "missing_date", "bad_gender", "bad_age",
 def rejects_with_reason(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     """Every raw row that cleaning does not keep, with the first rule it fails.
 
-    Rows passing the row filters are grouped into identical rows with a copy
-    count; the customer's chosen row keeps one copy (unless over a cap) and
-    every other copy and row is a ``duplicate``. Copies are re-expanded with a
-    generator that cuts large counts into pieces spread over tasks, so no
-    customer's rows are ever gathered into one task.
+    Rows passing the row filters are counted per identical row. The customer's
+    chosen row takes one copy off (and is ``over_cap`` if a cap drops it); what is
+    left are ``duplicate`` rows. Counts are summed, not joined, and re-expanded in
+    pieces spread over tasks, so no customer's rows are gathered into one task.
     """
     t = trim_text_fields(raw, SNAPSHOT_COLUMNS)
     reason = (F.when(F.col("user_id").isNull(), "missing_id")
@@ -173,13 +167,10 @@ def rejects_with_reason(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFra
     groups = passing.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     chosen = pick_one_per_key(groups.withColumn("_pay_date", parse_pay_date("last_pay_time")),
                               ["user_id"], survivor_order(), SNAPSHOT_COLUMNS)
-    chosen = chosen.select("user_id", F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "user_id"]).alias("_chosen"),
-                           F.coalesce(within_caps(rules), F.lit(False)).alias("_keep"))
-    g = groups.join(chosen, "user_id")
-    is_chosen = F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "user_id"]).eqNullSafe(F.col("_chosen"))
-    # For the chosen row one copy is kept (or is over_cap); every other copy is a duplicate.
-    duplicates = F.when(is_chosen, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    counted = g.select(*SNAPSHOT_COLUMNS, F.lit("duplicate").alias("reason"), duplicates.alias("_n"))
-    over_cap = g.filter(is_chosen & ~F.col("_keep")).select(*SNAPSHOT_COLUMNS, F.lit("over_cap").alias("reason"))
+    counts = groups.unionByName(chosen.select(*SNAPSHOT_COLUMNS, F.lit(-1).cast("long").alias("_copies")))
+    counted = (counts.groupBy(*SNAPSHOT_COLUMNS).agg(F.sum("_copies").alias("_n")).filter("_n > 0")
+               .select(*SNAPSHOT_COLUMNS, F.lit("duplicate").alias("reason"), "_n"))
+    over_cap = (chosen.filter(~F.coalesce(within_caps(rules), F.lit(False)))
+                .select(*SNAPSHOT_COLUMNS, F.lit("over_cap").alias("reason")))
     expanded = repeat_rows(counted, "_n").unionByName(over_cap)
     return failed.unionByName(expanded)

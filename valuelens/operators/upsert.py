@@ -80,7 +80,8 @@ class CustomerTable:
     def compact(self, target_root: str) -> "CustomerTable":
         """Write the current rows as the single batch of a new table under ``target_root``."""
         table = CustomerTable(self.spark, target_root)
-        self.current().withColumn("batch_id", F.lit(0).cast("long")).write.mode("errorifexists").parquet(table.log_dir)
+        (self.current().withColumn("batch_id", F.lit(0).cast("long"))
+         .write.mode("errorifexists").partitionBy("batch_id").parquet(table.log_dir))
         return table
 
 

@@ -68,7 +68,7 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
 
 
 def segment_csv_export_roundtrip(spark: SparkSession, data_dir: str, export_root: str | None = None,
-                                 num_files: int | None = 1) -> DataFrame:
+                                 num_files: int | None = None) -> DataFrame:
     """Export the segment table with display names as CSV, then read it back with an explicit schema."""
     seg = segment_store.with_display_names(segment_table_given_centroids(spark, data_dir),
                                            display_labels(spark, data_dir))

@@ -9,6 +9,7 @@ from valuelens.config import RfmRules
 from valuelens.operators import cleaning, rfm
 from valuelens.operators.features import complete_measures
 from valuelens.sources.tables import snapshot
+from valuelens.sources.workspace import new_dir
 
 RULES = RfmRules()
 
@@ -60,8 +61,10 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_rejects_with_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot row cleaning drops, with the first rule it fails."""
-    return cleaning.rejects_with_reason(snapshot(spark, data_dir), RULES)
+    """Write every snapshot row that cleaning drops to a new quarantine table, with the first rule it fails; read it back."""
+    table = new_dir(spark, "snapshot_quarantine")
+    cleaning.rejects_with_reason(snapshot(spark, data_dir), RULES).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def clean_with_pay_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 EXTRACT_SCHEMA = ", ".join(f"{n} {t.upper()}" for n, t in EXTRACT_FIELDS)
 
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "nullValue": "",
-               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+               "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 ACCEPTED, MALFORMED = "accepted", "malformed"
 
 
@@ -117,7 +117,7 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = EXTRACT_SCHEMA
     files that need no quarantine; ``ingest_extracts`` keeps the malformed
     records with their file and line and applies stricter number rules.
     """
-    reader = (spark.read.option("header", "true").option("nullValue", "")
+    reader = (spark.read.option("header", "true").option("nullValue", "").option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
               .option("mode", "DROPMALFORMED"))
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")

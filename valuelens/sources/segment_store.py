@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.sources.workspace import new_dir, run_id
+from valuelens.sources.workspace import run_id
 
 SEGMENT_SCHEMA = ("user_id STRING, gender INT, age INT, R INT, F DOUBLE, M DOUBLE, cluster_label INT, "
                   "segment STRING, R_score INT, F_score INT, M_score INT, rfm_total_score INT, "
@@ -48,6 +48,36 @@ def with_display_names(seg: DataFrame, labels: DataFrame) -> DataFrame:
     })
 
 
+# Standard quoting (a quote is doubled), and no trimming of padded text.
+CSV_FORMAT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _one_line(text: str) -> Column:
+    """Text on one line: line breaks as \\n and \\r, a backslash doubled, and empty text as \\e (null is an empty field).
+
+    Every record stays one line, so readers can split large files.
+    """
+    escaped = F.col(text)
+    for plain, code in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        escaped = F.replace(escaped, F.lit(plain), F.lit(code))
+    return F.when(F.col(text) == "", "\\e").otherwise(escaped).alias(text)
+
+
+def _restored(text: str) -> Column:
+    """The inverse of :func:`_one_line`."""
+    def plain(part: Column) -> Column:
+        for code, char in (("\\n", "\n"), ("\\r", "\r"), ("\\e", "")):
+            part = F.replace(part, F.lit(code), F.lit(char))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\").alias(text)
+
+
+def _texts_as(df: DataFrame, change) -> DataFrame:
+    return df.select(*(change(name) if kind == "string" else name for name, kind in df.dtypes))
+
+
 def export_csv(df: DataFrame, export_root: str, num_files: int | None = None) -> str:
     """Write ``df`` as UTF-8 CSV with a header into a new version folder; return that folder.
 
@@ -57,8 +87,7 @@ def export_csv(df: DataFrame, export_root: str, num_files: int | None = None) ->
     """
     target = f"{export_root.rstrip('/')}/{run_id()}"
     out = df.repartition(num_files) if num_files else df
-    (out.write.mode("errorifexists").option("header", "true").option("encoding", "UTF-8")
-     .csv(target))
+    _texts_as(out, _one_line).write.mode("errorifexists").options(**CSV_FORMAT).csv(target)
     return target
 
 
@@ -87,23 +116,27 @@ def latest_export(spark: SparkSession, export_root: str) -> str:
 
 def load_segments(spark: SparkSession, path: str, schema: str = SEGMENT_SCHEMA) -> DataFrame:
     """Read an exported segment table back with an explicit schema (no type inference)."""
-    return (spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8")
-            .option("mode", "FAILFAST").csv(path))
+    return _texts_as(spark.read.schema(schema).options(**CSV_FORMAT).option("mode", "FAILFAST").csv(path), _restored)
 
 
-def save_catalog_table(df: DataFrame, name: str, columns: Sequence[str] | None = None,
-                       location: str | None = None) -> DataFrame:
-    """Save ``df`` as table ``name`` in the session catalog, replacing any table of that name; read it back.
+def save_catalog_table(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Save ``df`` as managed table ``name`` in the session catalog, replacing any table of that name; read it back.
 
-    The rows are written first, to a new folder (``location`` or a fresh
-    workspace folder); only after that write has succeeded does the catalog
-    entry switch to the new folder, a metadata-only step. The table is
-    external, so replacing it later leaves this run's files in place.
+    The rows are written first, as a table with a name of its own. Only after that
+    has succeeded do the names change, so a failed write leaves the old table in place.
     """
     spark = df.sparkSession
-    path = location or new_dir(spark, f"catalog_tables/{name}")
-    df.select(*(columns or df.columns)).write.mode("errorifexists").parquet(path)
-    quoted = ".".join(f"`{part}`" for part in name.split("."))
-    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    suffix = run_id().replace("-", "_")
+    new, old = f"{name}_new_{suffix}", f"{name}_old_{suffix}"
+    df.select(*(columns or df.columns)).write.format("parquet").saveAsTable(new)
+    replaced = spark.catalog.tableExists(name)
+    if replaced:
+        spark.sql(f"ALTER TABLE {_quoted(name)} RENAME TO {_quoted(old)}")
+    spark.sql(f"ALTER TABLE {_quoted(new)} RENAME TO {_quoted(name)}")
+    if replaced:
+        spark.sql(f"DROP TABLE {_quoted(old)}")
     return spark.table(name)
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))

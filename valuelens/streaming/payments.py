@@ -1,7 +1,7 @@
 """Streaming jobs over the payment log.
 
 * ``start_ingest``: a deduplicated payments table (one row per ``pay_id``),
-  kept as a ledger partitioned by pay date; see ``PaymentLedger``.
+  kept as a ledger partitioned by log date; see ``PaymentLedger``.
 * ``start_customer_state``: running per-customer totals; each micro-batch
   appends the change of every customer it touched, and the state is their sum.
 * ``start_daily_totals``: daily channel totals by event time. Payments logged
@@ -51,16 +51,17 @@ def _run(writer, checkpoint_dir: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-LEDGER_SCHEMA = PAYMENT_SCHEMA + ", batch_id BIGINT, pay_date DATE"
+LEDGER_SCHEMA = PAYMENT_SCHEMA + ", batch_id BIGINT, logged_date DATE"
 
 
 class PaymentLedger:
-    """Payments accepted so far, stored under ``root`` partitioned by pay date.
+    """Payments accepted so far, stored under ``root`` partitioned by the date they were logged.
 
     Each micro-batch is first deduplicated on its own (a map-side-combined
     aggregate, so a payment delivered a million times costs one row per
     task), then anti-joined against the ledger rows of earlier batches on the
-    pay dates the batch touches. Nothing is held in streaming state, and a
+    log dates the batch touches: copies of a payment share its log time, and a
+    log read in order touches one or two dates at a time. Nothing is held in streaming state, and a
     batch replayed after a failure sees exactly the history it saw the first
     time, so it accepts the same payments again; re-written copies are
     dropped on read.
@@ -77,18 +78,13 @@ class PaymentLedger:
         return (self.spark.read.schema(LEDGER_SCHEMA).parquet(self.dir)
                 .filter(F.col("batch_id") < before_batch))
 
-    def new_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's payments that no earlier batch accepted, one row per ``pay_id``."""
-        return self._unseen(distinct_payments(batch.select(*PAYMENT_COLUMNS)).withColumn("pay_date", day_of("pay_ts")),
-                            batch_id)
-
     def accept(self, batch: DataFrame, batch_id: int, use=None) -> None:
         """Record the batch's new payments, after ``use(new)`` if given (e.g. to update totals).
 
         The deduplicated batch and the new payments are cached for the
         micro-batch, so its files are read once.
         """
-        fresh = distinct_payments(batch.select(*PAYMENT_COLUMNS)).withColumn("pay_date", day_of("pay_ts")).persist()
+        fresh = distinct_payments(batch.select(*PAYMENT_COLUMNS)).withColumn("logged_date", day_of("logged_ts")).persist()
         new = None
         try:
             new = self._unseen(fresh, batch_id).persist()
@@ -105,18 +101,17 @@ class PaymentLedger:
         if seen is None:
             return fresh
         # The days one micro-batch covers: a short list, used to prune the ledger's partitions.
-        days = [r[0] for r in fresh.select("pay_date").distinct().collect()]
-        on_days = F.col("pay_date").isin([d for d in days if d is not None])
+        days = [r[0] for r in fresh.select("logged_date").distinct().collect()]
+        on_days = F.col("logged_date").isin([d for d in days if d is not None])
         if None in days:
-            on_days = on_days | F.col("pay_date").isNull()
+            on_days = on_days | F.col("logged_date").isNull()
         return fresh.join(seen.filter(on_days).select("pay_id"), "pay_id", "left_anti")
 
     def record(self, payments: DataFrame, batch_id: int) -> None:
-        """Append accepted payments; one file per pay date per micro-batch (a batch is bounded by the trigger)."""
+        """Append accepted payments; every task writes its own share of a date."""
         (payments.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .select(*[F.col(c) for c in [*PAYMENT_COLUMNS, "batch_id", "pay_date"]])
-         .repartition("pay_date")
-         .write.mode("append").partitionBy("pay_date").parquet(self.dir))
+         .select(*[F.col(c) for c in [*PAYMENT_COLUMNS, "batch_id", "logged_date"]])
+         .write.mode("append").partitionBy("logged_date").parquet(self.dir))
 
     def payments(self) -> DataFrame:
         """Every accepted payment once."""
@@ -190,7 +185,7 @@ def customer_state(spark: SparkSession, state_dir: str) -> DataFrame:
                  F.sum("pay_times").alias("pay_times")))
 
 
-PARTIAL_SCHEMA = ("pay_date DATE, channel STRING, user_id STRING, payments BIGINT, cents BIGINT, batch_id BIGINT")
+PARTIAL_SCHEMA = ("event_date DATE, pay_date DATE, channel STRING, user_id STRING, payments BIGINT, cents BIGINT, batch_id BIGINT")
 
 
 def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, quarantine_dir: str,
@@ -199,8 +194,9 @@ def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, qu
     """Daily channel totals of on-time successful payments, and a quarantine of late ones.
 
     Lateness is decided per payment (logged more than ``late_after_hours``
-    after it happened), never by arrival order. The watermark trails the
-    newest payment time by the allowed lateness plus ``slack_hours``, so no
+    after it happened), never by arrival order. The watermark follows the
+    earlier of payment and log time, so a device whose clock runs ahead cannot
+    push it forward. It trails by the allowed lateness plus ``slack_hours``, so no
     on-time payment is behind it when the log arrives in logged order; state
     per (day, channel, customer) is released once the day is behind it.
     Exact distinct payers come from that per-customer state.
@@ -214,10 +210,11 @@ def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, qu
     q_late = _run(stream.writeStream.foreachBatch(set_aside), f"{checkpoint_root}/quarantine", once)
 
     on_time = (stream.filter(~is_late(rules) & (F.col("status") == rules.success_status))
-               .withColumn("_event", event_time("pay_ts"))
+               .withColumn("_event", F.least(event_time("pay_ts"), event_time("logged_ts")))
                .withWatermark("_event", f"{rules.late_after_hours + slack_hours} hours")
                .dropDuplicates(["pay_id", "_event"]))
-    partials = (on_time.groupBy(F.window("_event", "1 day"), day_of("pay_ts").alias("pay_date"),
+    event_date = day_of(F.least("pay_ts", "logged_ts"))
+    partials = (on_time.groupBy(F.window("_event", "1 day"), event_date.alias("event_date"), day_of("pay_ts").alias("pay_date"),
                                 normalize_code("channel", rules.unknown_channel).alias("channel"), "user_id")
                 .agg(F.count(F.lit(1)).alias("payments"), F.sum(to_cents("amount")).alias("cents")))
 
@@ -231,7 +228,7 @@ def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, qu
 
 
 def daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """Daily channel totals from the newest state of each (day, channel, customer)."""
+    """Daily channel totals from the newest state of each (event day, pay day, channel, customer)."""
     cols = "pay_date DATE, channel STRING, payments BIGINT, amount_sum DOUBLE, payers BIGINT"
     if not path_exists(spark, totals_dir):
         return spark.createDataFrame([], cols)
@@ -240,9 +237,12 @@ def daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     # A null customer is a group of its own; keep it apart from real ids while picking.
     keyed = changes.withColumn("_uid_null", F.col("user_id").isNull())
     latest = pick_one_per_key(keyed.withColumn("_uid", F.coalesce("user_id", F.lit(""))),
-                              ["pay_date", "channel", "_uid_null", "_uid"], [desc("batch_id")],
+                              ["event_date", "pay_date", "channel", "_uid_null", "_uid"], [desc("batch_id")],
                               ["user_id", "payments", "cents"])
-    return (latest.groupBy("pay_date", "channel")
+    # A payment logged before its pay time may fall on an earlier event day than others of that pay day.
+    customers = latest.groupBy("pay_date", "channel", "user_id").agg(F.sum("payments").alias("payments"),
+                                                                     F.sum("cents").alias("cents"))
+    return (customers.groupBy("pay_date", "channel")
             .agg(F.sum("payments").alias("payments"), cents_to_yuan(F.coalesce(F.sum("cents"), F.lit(0))).alias("amount_sum"),
                  F.count("user_id").alias("payers")))
 
