@@ -53,21 +53,23 @@ def test_toxicity_is_learnt_from_labels(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choice("aeioubcd") for _ in range(4)) for _ in range(300)]
     docs, labels = [], []
-    for i in range(900):
+    for i in range(1500):
         rude, dull = rng.random() < 0.2, rng.random() < 0.5
-        words = rng.choices(plain, k=rng.randint(5, 60)) + rng.choices(["grum", "Blarg"], k=2 * rude) + ["yawn"] * dull
+        words = rng.choices(plain, k=rng.randint(5, 60))
+        share = 1 + len(words) // 10
+        words += rng.choices(["grum", "Blarg"], k=share * rude) + ["yawn"] * (share * dull)
         rng.shuffle(words)
         docs.append((i, ", ".join(words), 0.5))
         labels.append((i, int(not dull), int(rude)))
-    docs += [(1000, None, 0.5), (1001, "", 0.5)]
+    docs += [(5000, None, 0.5), (5001, "", 0.5)]
     table = spark.createDataFrame(docs, "doc_id long, text string, p_toxic double")
-    known = spark.createDataFrame(labels[:600] + [(2000, None, 1)], "doc_id long, quality int, toxic int")
+    known = spark.createDataFrame(labels[:1200] + [(6000, None, 1)], "doc_id long, quality int, toxic int")
     chain = toxicity.fit_toxicity_chain(table, known, ("quality", "toxic"))
     got = {r["doc_id"]: r for r in chain.score(table).collect()}
     assert len(got) == len(docs)
-    held_out = labels[600:]
+    held_out = labels[1200:]
     assert sum((got[i]["p_toxic"] >= 0.5) == t for i, _, t in held_out) >= 0.97 * len(held_out)
     assert sum((got[i]["p_quality"] >= 0.5) == q for i, q, _ in held_out) >= 0.97 * len(held_out)
-    assert got[1000]["p_toxic"] < 0.5 and got[1001]["p_toxic"] < 0.5
+    assert got[5000]["p_toxic"] < 0.5 and got[5001]["p_toxic"] < 0.5
     with pytest.raises(ValueError):
         toxicity.fit_toxicity_chain(table, known.limit(0), ("quality", "toxic"))

@@ -44,7 +44,7 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5_000, wi
     best: list[Filling] = []
     fewest, used, steps = 2**62, 0, 0
     plan: list[Filling] = []
-    choices = [_completions(left, capacity, width)]
+    choices = [iter(_completions(left, capacity, width))]
     while choices:
         filling = next(choices[-1], None)
         if filling is None:
@@ -61,7 +61,7 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5_000, wi
             break
         steps += bool(best)
         open_branch = total and used + -(-total // capacity) < fewest
-        choices.append(_completions(left, capacity, width) if open_branch else iter(()))
+        choices.append(iter(_completions(left, capacity, width) if open_branch else ()))
     return best
 
 
@@ -72,7 +72,7 @@ def _change(left: np.ndarray, filling: Filling, sign: int) -> int:
     return filling.times * sum(length * n for length, n in filling.pieces)
 
 
-def _completions(left: np.ndarray, capacity: int, width: int) -> Iterator[Filling]:
+def _completions(left: np.ndarray, capacity: int, width: int) -> list[Filling]:
     """Undominated fillings around the largest piece left, least waste first."""
     sizes = np.flatnonzero(left)[::-1].tolist()
     largest = sizes[0]
@@ -82,10 +82,13 @@ def _completions(left: np.ndarray, capacity: int, width: int) -> Iterator[Fillin
         found.append((waste, len(found), pieces))
         if not waste:
             break
+    fillings = []
     for _, _, pieces in sorted(found):
         filling = dict(pieces)
         filling[largest] = filling.get(largest, 0) + 1
-        yield Filling(min(int(left[s]) // n for s, n in filling.items()), tuple(sorted(filling.items(), reverse=True)))
+        times = min(int(left[s]) // n for s, n in filling.items())
+        fillings.append(Filling(times, tuple(sorted(filling.items(), reverse=True))))
+    return fillings
 
 
 def _fill(sizes: list[int], rest: dict[int, int], at: int, room: int) -> Iterator[tuple[int, tuple]]:
