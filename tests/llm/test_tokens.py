@@ -30,6 +30,15 @@ def test_cached_ids_equal_whole_text_ids(name):
         assert cached.encode(texts) == expected
 
 
+def test_a_full_memory_starts_afresh(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 4)
+    cached = tokens.CachedTokenizer(jobs.tokenizer_file("word_bpe_49k.json"))
+    first = cached.encode(["one two three"])
+    cached.encode(["four five six"])
+    assert len(cached.seen) <= 4
+    assert cached.encode(["one two three"]) == first
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_bins_hold_every_piece_once_and_waste_little(seed):
     rng = random.Random(seed)

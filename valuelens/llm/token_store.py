@@ -6,7 +6,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,19 +24,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     and its row indexes and the Bloom filter on ``doc_id`` let a reader that looks for
     some documents skip the rest. Files are numbered in document order.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, file, start = tokenizer_in_task(tokenizer_json), TaskContext.get().partitionId(), 0
+        end = end_id.to_bytes(4, "little")
         for rows in batches:
-            for i in range(0, len(rows), 500):
-                part = rows[i:i + 500]
-                ids = [np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int32) for x in tokenizer.encode(part["text"].tolist())]
-                n = np.fromiter(map(len, ids), np.int64, len(ids))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "file": file, "start_in_file": start + np.cumsum(n) - n,
-                                    "n_tokens": n, "ids": ids})
-                start += int(n.sum())
-
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (ordered.mapInPandas(run, SCHEMA).write.option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
+            for i in range(0, rows.num_rows, 500):
+                part = rows.slice(i, 500)
+                ids = [x + end for x in tokenizer.encode(part.column("text").to_pylist())]
+                ends = np.cumsum([len(x) // 4 for x in ids])
+                starts = np.concatenate(([0], ends[:-1]))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, ends[-1]), pa.int32()),
+                                                 pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.full(len(ids), file, np.int32)), pa.array(start + starts),
+                     pa.array(ends - starts), lists], ["doc_id", "file", "start_in_file", "n_tokens", "ids"])
+                start += int(ends[-1])
+
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (ordered.mapInArrow(run, SCHEMA).write.option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
      .option("orc.create.index", "true").option("compression", "zstd").orc(path))
 
 
@@ -54,8 +59,11 @@ def with_checksum(rows: DataFrame) -> DataFrame:
     """``ids_crc32`` in place of ``ids``: the unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     kept = [c for c in rows.columns if c != "ids"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            yield part[kept].assign(ids_crc32=[zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in part["ids"]])
+            lists = part.column("ids")
+            ids, at = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
+            sums = [zlib.crc32(ids[s:e]) for s, e in zip(at, at[1:])]
+            yield part.select(kept).append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    return rows.mapInPandas(run, rows.select(*kept).schema.add("ids_crc32", "long"))
+    return rows.mapInArrow(run, rows.select(*kept).schema.add("ids_crc32", "long"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 #: White space and the word after it. Text splits here without changing its ids: no token spans the two.
 PIECE = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
-#: Pieces that a worker remembers: about 100 MB.
-REMEMBERED = 400_000
+#: Pieces that a worker remembers before it starts afresh: about 250 MB.
+REMEMBERED = 1_000_000
 
 
 class CachedTokenizer:
@@ -30,14 +31,14 @@ class CachedTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers. Null is the empty text."""
         pieces = [PIECE.findall(t or "") for t in texts]
-        known = self.seen
-        new = list({p for text in pieces for p in text if p not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known = {p: known[p] for text in pieces for p in text if p in known}
-        known.update(zip(new, self._ids(new)))
+        words = set().union(*pieces)
+        new = list(words.difference(self.seen))
+        if len(self.seen) + len(new) > REMEMBERED:
+            self.seen = {p: self.seen[p] for p in words.intersection(self.seen)}
+        self.seen.update(zip(new, self._ids(new)))
         out = []
         for text, parts in zip(texts, pieces):
-            ids = [known[p] for p in parts]
+            ids = list(map(self.seen.__getitem__, parts))
             out.append(b"".join(ids) if None not in ids else self._whole(text))
         return out
 
@@ -52,7 +53,7 @@ class CachedTokenizer:
 
 def _packed(encoding) -> bytes:
     ids = encoding.ids
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _ready: dict[int, CachedTokenizer] = {}
