@@ -23,7 +23,7 @@ def test_cached_ids_equal_whole_text_ids(name):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     plain.encode_special_tokens = True
     rng = random.Random(3)
-    odd = ["".join(rng.choice(" \n\t\x1c a.'sé1") for _ in range(30)) for _ in range(2000)]
+    odd = ["".join(rng.choice(" \n\t\x1c a.,!'sé1") for _ in range(30)) for _ in range(2000)]
     cached = tokens.CachedTokenizer(jobs.tokenizer_file(name))
     for texts in (TEXTS, odd, TEXTS):
         expected = [struct.pack(f"<{len(i)}I", *i) for i in (plain.encode(t or "", add_special_tokens=False).ids for t in texts)]
