@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -153,3 +154,16 @@ def test_rejects_expand_many_copies(spark):
     got = [r["reason"] for r in cleaning.rejects_with_reason(raw).collect()]
     assert sorted(got) == ["duplicate"] * 25
     assert cleaning.clean_customers(raw).collect()[0]["last_pay_time"] == "2016/7/2"
+
+
+def test_tier_migration_compares_first_and_last_extract(spark):
+    high, low = ("2016/7/13", 2000.0, 10), ("2016/6/19", 49.99, 1)
+    rows = [("a", *high, 1), ("a", *low, 2), ("a", *high, 3), ("a", *low, 4),  # high, then low in the end
+            ("b", *low, 1), ("b", *high, 2), ("b", *high, 2),
+            ("c", *high, 1), ("c", *low, 1),  # one extract only
+            ("d", *high, 1), ("d", "2016/7/13", -5.0, 1, 2), (None, *high, 1), (None, *low, 2)]
+    raw = spark.createDataFrame(
+        [(u, 1, 30, day, paid, times, dt.datetime(2016, 7, n)) for u, day, paid, times, n in rows],
+        SCHEMA + ", extract_ts TIMESTAMP_NTZ")
+    moved = {(r["from_tier"], r["to_tier"]): r["customers"] for r in rfm.tier_migration(raw).collect()}
+    assert moved == {("high", "low"): 1, ("low", "high"): 1}

@@ -11,6 +11,7 @@ import pytest
 from valuelens.config import SegmentRules
 from valuelens.operators import clustering, reports
 from valuelens.operators.clustering import Centre
+from valuelens.plans import run_jobs
 
 SEG_SCHEMA = ("user_id STRING, gender INT, age INT, R INT, F DOUBLE, M DOUBLE, cluster_label INT, segment STRING, "
               "R_score INT, F_score INT, M_score INT, rfm_total_score INT, customer_value_level STRING, "
@@ -177,3 +178,19 @@ def test_report_has_seven_kpis_and_eight_charts(spark, tmp_path):
     assert kpis["customers"] == 40 and kpis["male_pct"] + kpis["female_pct"] == 100.0
     bins = [r for r in report if r["section"] == "age_histogram" and r["metric"] == "n"]
     assert len(bins) == 15 and sum(r["value"] for r in bins) == 40
+
+
+def test_every_centre_needs_a_name(spark):
+    five = [*CENTRES, Centre(4, (0.1, 0.1, 0.9))]
+    with pytest.raises(Exception, match="more centres than the 4 segment names"):
+        clustering.with_rank_names(spark, five)
+    names = ("a", "b", "c", "d", "e")
+    assert {c.segment for c in clustering.with_rank_names(spark, five, SegmentRules(rank_names=names))} == set(names)
+    with pytest.raises(ValueError, match="rank_names"):
+        run_jobs.customer_value_segmentation(spark, "unread", rules=SegmentRules(k=5))
+
+
+def test_too_many_centres_are_refused_before_fitting(spark):
+    _, df = _points(spark, n=5)
+    with pytest.raises(ValueError, match="max_centroids"):
+        clustering.fit_kmeans(df, k=65)

@@ -68,16 +68,22 @@ def order_key(orders: Sequence[Order]) -> Column:
     return F.expr(f"named_struct({', '.join(_order_fields_sql(orders))})")
 
 
+def first_row(orders: Sequence[Order], columns: Sequence[str]) -> Column:
+    """Aggregate: a struct of ``columns`` from the group's first row in ``orders``, combined map-side.
+
+    Rows that tie on every order field and every column are identical, so the
+    choice never depends on row order or partitioning.
+    """
+    row = ", ".join(f"'{c}', `{c}`" for c in columns)
+    return F.expr(f"min(named_struct('k', named_struct({', '.join(_order_fields_sql(orders))}), 'r', named_struct({row}))).r")
+
+
 def pick_one_per_key(df: DataFrame, keys: Sequence[str], orders: Sequence[Order],
                      columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the first row in ``orders``, as a map-side-combinable aggregate.
+    """One row per ``keys``, chosen by :func:`first_row`.
 
     Returns ``keys`` followed by ``columns`` (default: all other columns).
-    Rows that tie on every order field and every column are identical, so the
-    choice never depends on row order or partitioning.
     """
     payload = [c for c in (columns or df.columns) if c not in keys]
-    row = ", ".join(f"'{c}', `{c}`" for c in payload)
-    keyed = f"named_struct('k', named_struct({', '.join(_order_fields_sql(orders))}), 'r', named_struct({row}))"
-    best = F.expr(f"min({keyed})").alias("_best")
-    return df.groupBy(*keys).agg(best).selectExpr(*[f"`{k}`" for k in keys], *[f"_best.r.`{c}` AS `{c}`" for c in payload])
+    best = df.groupBy(*keys).agg(first_row(orders, payload).alias("_best"))
+    return best.selectExpr(*[f"`{k}`" for k in keys], *[f"_best.`{c}` AS `{c}`" for c in payload])

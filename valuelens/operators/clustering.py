@@ -90,12 +90,13 @@ def name_centres_by_rank(centres: DataFrame, rules: SegmentRules = SegmentRules(
     """``cluster_id``, ``rank_score`` and the name of each centre by value rank.
 
     The window has no partition key on purpose: it orders the centre table,
-    which holds k rows.
+    which holds k rows. It fails if there are more centres than names.
     """
     scored = centres.select("cluster_id", *cols, rank_score(cols).alias("rank_score"))
     order = Window.orderBy(F.col("rank_score").desc(), F.col("cluster_id").asc())
     names = F.array(*[F.lit(n) for n in rules.rank_names])
-    return scored.withColumn("segment", F.try_element_at(names, F.row_number().over(order)))
+    unnamed = F.raise_error(F.lit(f"more centres than the {len(rules.rank_names)} segment names"))
+    return scored.withColumn("segment", F.coalesce(F.try_element_at(names, F.row_number().over(order)), unnamed))
 
 
 def segment_by_id(label: Column, rules: SegmentRules = SegmentRules()) -> Column:
@@ -138,6 +139,8 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str] = NORM_COLUMNS, rules: Seg
     sorted within partitions: the same input and settings then always give
     the same centres.
     """
+    if (k or rules.k) > rules.max_centroids:
+        raise ValueError(f"k = {k or rules.k} is above max_centroids = {rules.max_centroids}")
     if points.limit(1).count() == 0:
         raise ValueError("no points to cluster: no customer has complete measures")
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points.select(key, *cols))

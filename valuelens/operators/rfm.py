@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from valuelens.config import RfmRules
 from valuelens.functions.dates import parse_pay_date
 from valuelens.functions.money import pct_half_up
-from valuelens.functions.ordering import asc, desc, pick_one_per_key
+from valuelens.functions.ordering import asc, desc, first_row
 from valuelens.functions.scoring import (active_months_sql, consume_days_sql, expr, per_month_sql, recency_sql,
                                          repeat_flag_sql, score_at_least_sql, score_at_most_sql, value_tier_sql)
 from valuelens.operators.cleaning import (SNAPSHOT_COLUMNS, has_positive_spend, has_required,
@@ -108,9 +108,9 @@ def score_matrix(scored: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
 def tier_migration(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     """How customers moved between tiers from their earliest to their latest extract.
 
-    Every valid raw row is scored on its own; per customer the earliest and
-    latest extract are picked with map-side-combinable aggregates (ties within
-    one extract resolved by the cleaning survivor order).
+    Every valid raw row is scored on its own; one map-side-combined aggregate picks
+    each customer's earliest and latest extract (ties within one extract resolved by
+    the cleaning survivor order).
     """
     t = trim_text_fields(raw).filter(has_required() & has_valid_demographics(rules)
                                      & has_positive_spend() & within_caps(rules))
@@ -118,10 +118,10 @@ def tier_migration(raw: DataFrame, rules: RfmRules = RfmRules()) -> DataFrame:
     scored = with_scores(with_measures(t, rules), rules).select(*SNAPSHOT_COLUMNS, "_pay_date", "extract_ts",
                                                                 "customer_value_level")
     cols = ["extract_ts", "customer_value_level"]
-    first = pick_one_per_key(scored, ["user_id"], [asc("extract_ts")] + survivor_order(), cols)
-    last = pick_one_per_key(scored, ["user_id"], [desc("extract_ts", "ts")] + survivor_order(), cols)
-    moved = (first.withColumnRenamed("extract_ts", "first_ts").withColumnRenamed("customer_value_level", "from_tier")
-             .join(last.withColumnRenamed("extract_ts", "last_ts").withColumnRenamed("customer_value_level", "to_tier"),
-                   "user_id")
-             .filter(F.col("first_ts") < F.col("last_ts")))
+    moved = (scored.groupBy("user_id")
+             .agg(first_row([asc("extract_ts")] + survivor_order(), cols).alias("first"),
+                  first_row([desc("extract_ts", "ts")] + survivor_order(), cols).alias("last"))
+             .filter("user_id IS NOT NULL AND first.extract_ts < last.extract_ts")
+             .select(F.col("first.customer_value_level").alias("from_tier"),
+                     F.col("last.customer_value_level").alias("to_tier")))
     return moved.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("customers"))

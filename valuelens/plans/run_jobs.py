@@ -34,6 +34,8 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
     propagate to the caller; the export becomes the current one only when its
     write has committed.
     """
+    if rules.k > len(rules.rank_names):
+        raise ValueError(f"{rules.k} segments need as many rank_names, not {len(rules.rank_names)}")
     r_rules = replace(RfmRules(), window_start=window_start, cutoff=cutoff)
     run_dir = run_dir or new_dir(spark, "customer_value_runs")
     export_root = export_root or f"{run_dir}/export"
