@@ -164,7 +164,6 @@ def test_fitting_no_points_is_a_clear_error(spark):
 
 
 def test_report_has_seven_kpis_and_eight_charts(spark, tmp_path):
-    from valuelens.plans import run_jobs
     from valuelens.sources import segment_store
     rows = _seg_rows(list(range(20, 60)), genders=[1, 2], tiers=["high", "medium", "general", "low"],
                      ms=[10.0, 600.0], repeats=[1, 0, 1])
@@ -194,3 +193,12 @@ def test_too_many_centres_are_refused_before_fitting(spark):
     _, df = _points(spark, n=5)
     with pytest.raises(ValueError, match="max_centroids"):
         clustering.fit_kmeans(df, k=65)
+
+
+def test_report_uses_the_latest_export(spark, tmp_path):
+    from valuelens.sources import segment_store
+    root = str(tmp_path / "exports")
+    for n in (5, 7):
+        segment_store.export_csv(spark.createDataFrame(_seg_rows([30] * n), SEG_SCHEMA), root)
+    report = run_jobs.customer_value_report(spark, "unused", export_root=root)
+    assert report.where("metric = 'customers' AND section = 'kpis'").first()["value"] == 7

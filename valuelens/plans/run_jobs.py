@@ -128,13 +128,17 @@ REPORT_LABELS = {"kpis": None, "tier_distribution": "customer_value_level", "seg
                  "tier_profile_normalized": "customer_value_level"}
 
 
-def customer_value_report(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
+def customer_value_report(spark: SparkSession, data_dir: str, export_path: str | None = None,
+                          export_root: str | None = None) -> DataFrame:
     """The report over an exported segment table, in long form (section, label, metric, value).
 
-    With no ``export_path`` a segmentation run is made first and its export is
+    Reports on ``export_path``, or else on the latest committed export under
+    ``export_root``. With neither, a segmentation run is made first and its export is
     reported on. The exported CSV is parsed once into a checkpoint, and the
     report's nine small aggregates read that copy.
     """
+    if export_path is None and export_root is not None:
+        export_path = segment_store.latest_export(spark, export_root)
     if export_path is None:
         seg = customer_value_segmentation(spark, data_dir)
     else:

@@ -69,11 +69,10 @@ def kmeans_fit_segments(spark: SparkSession, data_dir: str, model_dir: str | Non
     customers without refitting; see ``assign_segments_with_saved_model``.
     """
     model_dir = model_dir or new_dir(spark, "kmeans_model")
-    complete = features.complete_measures(rfm_scored_customers(spark, data_dir))
+    complete = reliable(features.complete_measures(rfm_scored_customers(spark, data_dir)))
     bounds = features.minmax_bounds(complete, features.RFM_FEATURES).collect()[0]
     spark.createDataFrame([bounds]).coalesce(1).write.mode("errorifexists").parquet(f"{model_dir}/scaling")
-    points = reliable(features.minmax_with_bounds(complete, features.RFM_FEATURES, features.NORM_COLUMNS,
-                                                  bounds.asDict()))
+    points = features.minmax_with_bounds(complete, features.RFM_FEATURES, features.NORM_COLUMNS, bounds.asDict())
     model = clustering.fit_kmeans(points, rules=SEGMENTS)
     model.save(f"{model_dir}/kmeans")
     sizes = clustering.cluster_sizes_with_centres(points, clustering.model_centres(model), spark)
