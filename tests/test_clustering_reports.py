@@ -202,3 +202,17 @@ def test_report_uses_the_latest_export(spark, tmp_path):
         segment_store.export_csv(spark.createDataFrame(_seg_rows([30] * n), SEG_SCHEMA), root)
     report = run_jobs.customer_value_report(spark, "unused", export_root=root)
     assert report.where("metric = 'customers' AND section = 'kpis'").first()["value"] == 7
+
+
+def test_churn_risk_at_its_limits(spark):
+    cases = {("a", 30, 5): ("low", False), ("b", 31, 4): ("medium", True), ("c", 60, 3): ("medium", False),
+             ("d", 61, 4): ("high", True), ("e", 61, 3): ("high", False), ("f", 0, 1): ("low", False)}
+    rows = [(user, 1, 40, days, 1.0, 10.0, 0, "core", 3, 2, spend, 8, "general", 1) for user, days, spend in cases]
+    seg = spark.createDataFrame(rows, SEG_SCHEMA)
+    flags = {(r["user_id"], r["R"], r["M_score"]): (r["risk"], r["alert"]) for r in reports.churn_risk_flags(seg).collect()}
+    assert flags == cases
+    profile = {r["risk"]: (r["alerts"], r["n"], r["avg_r"]) for r in reports.churn_risk_profile(seg).collect()}
+    assert profile == {"low": (0, 2, 15.0), "medium": (1, 2, 45.5), "high": (1, 2, 61.0)}
+    labels = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1), ("x", 1)], "user_id STRING, churned INT")
+    judged = reports.churn_rule_vs_labels(reports.churn_risk_flags(seg), labels).collect()
+    assert {(r["risk"], r["churned"], r["n"]) for r in judged} == {("low", 0, 1), ("medium", 1, 2)}
