@@ -67,6 +67,11 @@ def test_bins_find_what_best_fit_misses():
     assert bins.complete_bins({}, 10) == []
 
 
+def test_many_small_pieces_that_fit_one_bin_are_taken_at_once():
+    counts = {26: 25, 25: 25, 24: 25, 23: 25, 22: 25, 21: 25}
+    assert bins.complete_bins(counts, 4096) == [bins.Filling(1, tuple(counts.items()))]
+
+
 def test_packed_sequences_hold_all_ids_without_gaps(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, length int").repartition(3)
     pieces = packing.token_pieces(docs, jobs.tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=64)

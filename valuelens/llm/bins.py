@@ -77,8 +77,9 @@ def _completions(left: np.ndarray, capacity: int, width: int) -> list[Filling]:
     sizes = np.flatnonzero(left)[::-1].tolist()
     largest = sizes[0]
     rest = {s: int(left[s]) - (s == largest) for s in sizes}
+    from_here = np.cumsum([0, *(s * rest[s] for s in reversed(sizes))])[::-1].tolist()
     found = []
-    for waste, pieces in islice(_fill(sizes, rest, 0, capacity - largest), width):
+    for waste, pieces in islice(_fill(sizes, rest, from_here, 0, capacity - largest), width):
         found.append((waste, len(found), pieces))
         if not waste:
             break
@@ -91,8 +92,12 @@ def _completions(left: np.ndarray, capacity: int, width: int) -> list[Filling]:
     return fillings
 
 
-def _fill(sizes: list[int], rest: dict[int, int], at: int, room: int) -> Iterator[tuple[int, tuple]]:
-    """``(waste, pieces)`` for every way to fill ``room`` so that no piece left would still fit, large pieces first."""
+def _fill(sizes: list[int], rest: dict[int, int], from_here: list[int], at: int, room: int) -> Iterator[tuple[int, tuple]]:
+    """``(waste, pieces)`` for every way to fill ``room`` so that no piece left would still fit, large pieces first.
+
+    ``from_here[i]`` is the total length of the pieces from ``sizes[i]`` on. Where the smaller
+    pieces together leave room for one more of a size, fewer of that size are not tried.
+    """
     while at < len(sizes) and (sizes[at] > room or not rest[sizes[at]]):
         at += 1
     if at == len(sizes):
@@ -101,6 +106,8 @@ def _fill(sizes: list[int], rest: dict[int, int], at: int, room: int) -> Iterato
     size = sizes[at]
     most = min(rest[size], room // size)
     for n in range(most, -1, -1):
-        for waste, pieces in _fill(sizes, rest, at + 1, room - n * size):
+        if n < most and room - n * size - from_here[at + 1] >= size:
+            return
+        for waste, pieces in _fill(sizes, rest, from_here, at + 1, room - n * size):
             if n == most or waste < size:
                 yield waste, ((size, n), *pieces) if n else pieces
