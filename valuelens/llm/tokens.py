@@ -9,8 +9,8 @@ import struct
 #: White space and the word after it; punctuation after a plain word is a piece of its own, so "word," and "word" share one.
 #: Text splits here without changing its ids: no token spans two pieces.
 PIECE = re.compile(r"[ \n\t\r]*(?:[a-zA-Z0-9à-öø-ÿ]+(?![^ \n\t\r,.;:!?])|[^ \n\t\r]+)|[ \n\t\r]+")
-#: Pieces that a worker remembers before it starts afresh: about 250 MB.
-REMEMBERED = 1_000_000
+#: Pieces that a worker remembers before it starts afresh: about 60 MB.
+REMEMBERED = 250_000
 
 
 class CachedTokenizer:
