@@ -168,6 +168,15 @@ def test_heavy_payers_are_exact(log):
     assert got == {"u1": 2.0, "u3": 2.0}
 
 
+def test_main_channel_breaks_ties_and_skips_missing_channels(spark):
+    rows = [("1", "a", " App", "success"), ("1", "a", " App", "success"), ("2", "a", "bank ", "success"),
+            ("3", "a", None, "success"), ("4", "a", " ", "success"), ("5", "a", "bank", "failed"),
+            ("6", "b", "", "success"), ("7", "c", "app", "success"), ("8", "c", "Web", "success"),
+            ("9", "c", "web", "success"), ("10", None, "web", "success")]
+    log = spark.createDataFrame(rows, "pay_id string, user_id string, channel string, status string")
+    assert {tuple(r) for r in payments.main_channel(log).collect()} == {("a", 4, "app"), ("b", 1, None), ("c", 3, "web")}
+
+
 SNAP_SCHEMA = ("user_id STRING, gender INT, age INT, last_pay_time STRING, pay_num DOUBLE, pay_times INT, "
                "extract_ts TIMESTAMP_NTZ, remark STRING")
 

@@ -151,6 +151,21 @@ def channel_mix(log: DataFrame, scored: DataFrame, rules: PaymentRules = Payment
                  F.count(F.lit(1)).alias("customers")))
 
 
+def main_channel(log: DataFrame, rules: PaymentRules = PaymentRules()) -> DataFrame:
+    """Per customer: successful ``payments`` and the ``main_channel`` of most of them.
+
+    Channels are compared without surrounding spaces and in lower case; ties go to the first
+    by code point. Payments without a channel count only towards ``payments``.
+    """
+    channel = F.nullif(F.lower(F.btrim("channel")), F.lit(""))
+    paid = log.filter(successful(log, rules) & F.col("user_id").isNotNull()).select("pay_id", "user_id", "channel")
+    per_channel = (distinct_payments(paid).groupBy("user_id", channel.alias("channel"))
+                   .agg(F.count(F.lit(1)).alias("_n")))
+    most_used = F.min(F.when(F.col("channel").isNotNull(), F.struct((-F.col("_n")).alias("rank"), "channel")))
+    return (per_channel.groupBy("user_id").agg(F.sum("_n").alias("payments"), most_used.alias("_top"))
+            .select("user_id", "payments", F.col("_top.channel").alias("main_channel")))
+
+
 def quality_audit(log: DataFrame, rules: PaymentRules = PaymentRules()) -> DataFrame:
     """Row, re-delivery, missing-value, lateness and channel-code counts of the log."""
     # Copies are identical rows, so grouping whole rows gives one group per pay_id with its copy count.

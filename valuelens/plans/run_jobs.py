@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from valuelens.config import RfmRules, SegmentRules
 from valuelens.functions.money import half_up_ratio, pct_half_up
-from valuelens.operators import cleaning, clustering, features, reports, rfm
+from valuelens.operators import cleaning, clustering, features, payments, reports, rfm
 from valuelens.operators.clustering import SEGMENT_COLUMNS
 from valuelens.plans.segment_jobs import segment_table_given_centroids
 from valuelens.sources import segment_store
-from valuelens.sources.tables import display_labels, snapshot
+from valuelens.sources.tables import display_labels, payment_log, snapshot
 from valuelens.sources.workspace import new_dir, reliable
 
 SEGMENTS = SegmentRules()
+PROFILE_COLUMNS = ["user_id", "gender", "age", "R", "F", "M", "segment", "customer_value_level", "is_repeat_customer",
+                   "risk", "alert", "trend", "payments", "main_channel"]
 
 
 def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -83,6 +85,20 @@ def segment_catalog_table(spark: SparkSession, data_dir: str, name: str = "custo
     return segment_store.save_catalog_table(segment_table_given_centroids(spark, data_dir), name, SEGMENT_COLUMNS)
 
 
+def customer_profile_table(spark: SparkSession, data_dir: str, name: str = "customer_profiles") -> DataFrame:
+    """Save one profile row per segmented customer as a catalog table (replacing it) and read it back.
+
+    For choosing whom to address and how: value tier, segment, churn risk, spending trend and main
+    payment channel. Customers without payments keep their row, with 0 ``payments``.
+    """
+    log = payment_log(spark, data_dir)
+    profile = (reports.churn_risk(segment_table_given_centroids(spark, data_dir))
+               .join(payments.value_trend(log).select("user_id", "trend"), "user_id", "left")
+               .join(payments.main_channel(log), "user_id", "left")
+               .withColumn("payments", F.coalesce("payments", F.lit(0).cast("long"))))
+    return segment_store.save_catalog_table(profile, name, PROFILE_COLUMNS)
+
+
 def headline_kpis(seg: DataFrame) -> DataFrame:
     """The seven headline KPIs in one pass: customers, mean age, male and female shares,
     repeat share, mean monthly spend and the high tier's mean monthly spend."""
