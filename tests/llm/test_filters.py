@@ -41,6 +41,22 @@ def test_decontamination_matches_brute_force(spark):
     assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found.collect()} == pytest.approx(expected)
 
 
+def test_decontamination_finds_items_that_the_text_cuts_off(spark):
+    """Texts that end when 80 to 85 % of an item's shingles are there."""
+    rng = random.Random(3)
+    items, docs, expected = [], [], {}
+    for i in range(400):
+        size = rng.randint(25, 55)
+        there = rng.randint(-(-size * 4 // 5), size * 17 // 20)
+        words = [f"w{rng.getrandbits(40)}" for _ in range(size + 4)]
+        items.append((i, " ".join(words)))
+        docs.append((i, " ".join(["before", *words[:there + 4]])))
+        expected[i, i] = there / size
+    found = decontaminate.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found.collect()} == pytest.approx(expected)
+
+
 def test_decontamination_of_empty_tables(spark):
     docs, items = (spark.createDataFrame([(1, "one two three four five six")], f"{c} long, text string") for c in ("doc_id", "item_id"))
     assert decontaminate.find_benchmark_items(docs, items).count() == 1

@@ -12,10 +12,12 @@ NOT_WORD = r"[^\p{L}\p{N}]+"
 #: Fingerprints are compared in this many blocks of equal width.
 BLOCKS = 8
 WIDTH = 64 // BLOCKS
+#: What a block can differ by in at most two bits.
+FLIPS = [x for x in range(2 ** WIDTH) if x.bit_count() <= 2]
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
-                         max_distance: int = 15) -> DataFrame:
+                         max_distance: int = 23) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that repeat an item of ``benchmark(item_id, text)``.
 
     Returns one row per document and item found in it: ``doc_id, item_id,
@@ -27,16 +29,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
     1. Only shingles of the benchmark can match, so only they are kept of each
        document. The best window always starts with one.
     2. Each distinct window gets a SimHash fingerprint, as each item has.
-       Fingerprints within ``max_distance`` bits (at most 15) agree in one of eight blocks but for
-       one bit, so looking up each block finds all of them.
+       Fingerprints within ``max_distance`` bits (at most 23) agree in one of eight blocks but for
+       two bits, so looking up each block finds all of them.
     3. The exact similarity decides.
 
+    Where a text ends inside an item, the fingerprints of a match differ in about 10 bits, and
+    in more than 23 in about one of 100,000 such cases; those are not found.
+
     Null texts count as empty. Items and documents with fewer than
     ``shingle_words`` words match nothing. Repeated items are found each on
     their own; a repeated ``doc_id`` is one document. Other columns are ignored.
     """
-    if not 0 <= max_distance < 2 * BLOCKS:
-        raise ValueError(f"max_distance must be from 0 to {2 * BLOCKS - 1}")
+    if not 0 <= max_distance < 3 * BLOCKS:
+        raise ValueError(f"max_distance must be from 0 to {3 * BLOCKS - 1}")
     items = _shingles(benchmark.where("item_id IS NOT NULL").select(F.col("item_id").alias("id"), "text"), shingle_words)
     items = written(items.groupBy("id").agg(F.sort_array(F.collect_list("shingle")).alias("bag")), "benchmark_bags")
     known = written(items.select(F.explode("bag").alias("shingle"), F.size("bag").alias("size"))
@@ -82,17 +87,18 @@ def _similar_bags(bags: DataFrame, items: DataFrame, similarity: float, max_dist
         return [F.expr(f"shiftrightunsigned({fingerprint}, {i * WIDTH}) & {2 ** WIDTH - 1}") for i in range(BLOCKS)]
 
     def looked_up(block: Column) -> Column:
-        return F.concat(F.array(block), *(F.array(block.bitwiseXOR(F.lit(1 << i))) for i in range(WIDTH)))
+        return F.transform(F.array(*map(F.lit, FLIPS)), lambda flip: block.bitwiseXOR(flip))
 
     ours = bags.withColumn("print", _fingerprint("bag")).select("bag", "length", "print", F.posexplode(F.array(*blocks("print"))).alias("block", "value"))
-    theirs = items.select(F.col("id").alias("item_id"), F.col("bag").alias("item_bag"), _fingerprint("bag").alias("item_print"))
+    items = items.select(F.col("id").alias("item_id"), F.col("bag").alias("item_bag"))
+    theirs = items.select("item_id", _fingerprint("item_bag").alias("item_print"))
     theirs = theirs.select("*", F.posexplode(F.array(*map(looked_up, blocks("item_print")))).alias("block", "values"))
-    theirs = theirs.select("item_id", "item_bag", "item_print", "block", F.explode("values").alias("value"))
+    theirs = theirs.select("item_id", "item_print", "block", F.explode("values").alias("value"))
     near = ours.join(theirs, ["block", "value"]).where(F.expr(f"bit_count(print ^ item_print) <= {max_distance}"))
     # Bags are multisets: a shingle counts as often as both have it.
     shared = F.aggregate(F.array_distinct(F.array_intersect("bag", "item_bag")), F.lit(0), lambda n, x: n + F.least(
         F.size(F.filter("bag", lambda y: y == x)), F.size(F.filter("item_bag", lambda y: y == x))))
-    return (near.select("bag", "length", "item_id", "item_bag").distinct().withColumn("shared", shared)
+    return (near.select("bag", "length", "item_id").distinct().join(items, "item_id").withColumn("shared", shared)
             .select("bag", "length", "item_id",
                     (F.col("shared") / (F.col("length") + F.size("item_bag") - F.col("shared"))).alias("similarity"))
             .where(F.col("similarity") >= similarity))
