@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes what its predecessor kept. All but the last return documents
-with all their columns.
+with all their columns and ``row_key``, which the first stage adds: ids may be
+missing or repeated, so rows are judged and dropped by that key.
 """
 
 from __future__ import annotations
@@ -16,27 +17,33 @@ from valuelens.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifiers accept."""
-    return _without(docs, jobs.score_toxicity(docs, data_dir).where("toxic"))
+    docs = with_row_keys(docs)
+    return _without(docs, jobs.score_toxicity(_by_key(docs), data_dir).where("toxic"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.find_exact_copies(docs).where("NOT kept"))
+    return _without(docs, exact_dedup.find_exact_copies(_by_key(docs)).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with similar fingerprints: the one with the smallest id."""
-    return _without(docs, simhash.find_near_copies(docs, shingle_words=3, max_distance=2).where("doc_id != component_id"))
+    copies = simhash.find_near_copies(_by_key(docs), shingle_words=3, max_distance=2)
+    return _without(docs, copies.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, jobs.find_leaks(docs, data_dir))
+    return _without(docs, jobs.find_leaks(_by_key(docs), data_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 4096 tokens."""
-    return jobs.pack(docs)
+    placed = jobs.pack(_by_key(docs))
+    other = written(docs.where("NOT doc_id <=> row_key").select("row_key", F.col("doc_id").alias("given_id")), "given_ids")
+    given = F.when(F.col("row_key").isNull(), F.col("doc_id")).otherwise(F.col("given_id"))
+    return (placed.join(broadcast_if_small(other), placed["doc_id"] == other["row_key"], "left")
+            .withColumn("doc_id", given).select(placed.columns))
 
 
 STAGES = [
@@ -56,7 +63,29 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, written once, with a unique ``row_key``.
+
+    It is the ``doc_id`` of the first row that has it, so the smallest id still
+    decides which copy stays. Rows without an id and further rows of one id get numbers above all ids.
+    """
+    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "documents_with_keys")
+    largest = rows.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    firsts = (rows.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("repeated_id"))
+              .agg(F.min("row_key").alias("first_row"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    firsts = written(firsts, "repeated_ids")
+    has_own = F.col("doc_id").isNotNull() & (F.col("first_row").isNull() | (F.col("first_row") == F.col("row_key")))
+    key = F.when(has_own, F.col("doc_id")).otherwise(F.col("row_key") + F.lit(largest + 1))
+    return (rows.join(broadcast_if_small(firsts), rows["doc_id"] == firsts["repeated_id"], "left")
+            .withColumn("row_key", key).drop("repeated_id", "first_row"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with their keys in place of their ids."""
+    return docs.withColumn("doc_id", F.col("row_key"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``rejected``. Rows without an id stay."""
-    ids = written(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected_ids")
-    return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["rejected_id"], "left_anti")
+    """``docs`` without the rows whose key is a ``doc_id`` of ``rejected``."""
+    keys = written(rejected.select(F.col("doc_id").alias("rejected_key")).distinct(), "rejected_keys")
+    return docs.join(broadcast_if_small(keys), docs["row_key"] == keys["rejected_key"], "left_anti")
