@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import struct
@@ -67,6 +68,26 @@ def test_bins_find_what_best_fit_misses():
     assert bins.complete_bins({}, 10) == []
 
 
+def test_bins_find_the_one_full_filling_among_many():
+    """2096 fits with each of 50 large pieces, but only 2096+1000+1000 leaves the others what they need."""
+    counts = {2096: 1, 1000: 2, 1040: 50} | dict.fromkeys([*range(1950, 2000), *range(1057, 1107)], 1)
+    assert sum(f.times for f in bins.complete_bins(counts, 4096)) == 51
+
+
+def test_every_filling_that_no_piece_could_join_is_tried():
+    rng = random.Random(1)
+    for _ in range(300):
+        room = rng.randint(0, 25)
+        rest = {s: rng.randint(0, 3) for s in sorted(rng.sample(range(1, 26), 5), reverse=True) if s <= room}
+        expected = set()
+        for chosen in itertools.product(*(range(n + 1) for n in rest.values())):
+            waste = room - sum(s * n for s, n in zip(rest, chosen))
+            if waste >= 0 and all(n == rest[s] or s > waste for s, n in zip(rest, chosen)):
+                expected.add(tuple((s, n) for s, n in zip(rest, chosen) if n))
+        found = list(bins._fill(rest, room))
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_many_small_pieces_that_fit_one_bin_are_taken_at_once():
     counts = {26: 25, 25: 25, 24: 25, 23: 25, 22: 25, 21: 25}
     assert bins.complete_bins(counts, 4096) == [bins.Filling(1, tuple(counts.items()))]

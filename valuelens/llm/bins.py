@@ -27,10 +27,10 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5_000, wi
     Branch and bound over bins: each is completed around the largest piece left,
     with the undominated fillings (those that no piece left could still
     join), least waste first, and repeated while pieces last. The first descent
-    is the best-fit solution; it is the incumbent that others must beat. A branch
+    gives the incumbent that others must beat. A branch
     is cut when the waste so far leaves no room for fewer bins. The search ends at
     the lower bound, or after ``effort`` further steps with the best solution so far.
-    ``width`` bounds the fillings compared for one bin.
+    Going back to a bin works out its next ``width`` fillings, until there are no more.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
@@ -44,7 +44,7 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5_000, wi
     best: list[Filling] = []
     fewest, used, steps = 2**62, 0, 0
     plan: list[Filling] = []
-    choices = [iter(_completions(left, capacity, width))]
+    choices = [_completions(left, capacity, width)]
     while choices:
         filling = next(choices[-1], None)
         if filling is None:
@@ -61,7 +61,7 @@ def complete_bins(counts: dict[int, int], capacity: int, effort: int = 5_000, wi
             break
         steps += bool(best)
         open_branch = total and used + -(-total // capacity) < fewest
-        choices.append(iter(_completions(left, capacity, width) if open_branch else ()))
+        choices.append(_completions(left, capacity, width) if open_branch else iter(()))
     return best
 
 
@@ -72,42 +72,73 @@ def _change(left: np.ndarray, filling: Filling, sign: int) -> int:
     return filling.times * sum(length * n for length, n in filling.pieces)
 
 
-def _completions(left: np.ndarray, capacity: int, width: int) -> list[Filling]:
-    """Undominated fillings around the largest piece left, least waste first."""
-    sizes = np.flatnonzero(left)[::-1].tolist()
-    largest = sizes[0]
-    rest = {s: int(left[s]) - (s == largest) for s in sizes}
-    from_here = np.cumsum([0, *(s * rest[s] for s in reversed(sizes))])[::-1].tolist()
-    found = []
-    for waste, pieces in islice(_fill(sizes, rest, from_here, 0, capacity - largest), width):
-        found.append((waste, len(found), pieces))
-        if not waste:
-            break
+def _completions(left: np.ndarray, capacity: int, width: int) -> Iterator[Filling]:
+    """Undominated fillings around the largest piece left, least waste first.
+
+    Between two of them, ``left`` may change but must be restored. Only a few are held at a
+    time, because a search has very many bins open.
+    """
+    done, fillings = 0, _some_completions(left, capacity, 0, 1)
+    while fillings:
+        yield from fillings
+        done += len(fillings)
+        fillings = _some_completions(left, capacity, done, width)
+
+
+def _some_completions(left: np.ndarray, capacity: int, skip: int, n: int) -> list[Filling]:
+    largest = int(np.flatnonzero(left)[-1])
+    room = capacity - largest
+    rest = {int(s): int(left[s]) - (int(s) == largest) for s in np.flatnonzero(left[:room + 1])[::-1]}
     fillings = []
-    for _, _, pieces in sorted(found):
+    for pieces in islice(_fill(rest, room), skip, skip + n):
         filling = dict(pieces)
         filling[largest] = filling.get(largest, 0) + 1
-        times = min(int(left[s]) // n for s, n in filling.items())
+        times = min(int(left[s]) // k for s, k in filling.items())
         fillings.append(Filling(times, tuple(sorted(filling.items(), reverse=True))))
     return fillings
 
 
-def _fill(sizes: list[int], rest: dict[int, int], from_here: list[int], at: int, room: int) -> Iterator[tuple[int, tuple]]:
-    """``(waste, pieces)`` for every way to fill ``room`` so that no piece left would still fit, large pieces first.
+def _fill(rest: dict[int, int], room: int) -> Iterator[tuple]:
+    """Every way to fill ``room`` so that no piece left would still fit, least waste first, then large pieces first.
 
-    ``from_here[i]`` is the total length of the pieces from ``sizes[i]`` on. Where the smaller
-    pieces together leave room for one more of a size, fewer of that size are not tried.
+    No piece left fits exactly when all pieces up to the size of the waste are
+    used. So these are taken, and larger ones have to fill the other room exactly.
     """
-    while at < len(sizes) and (sizes[at] > room or not rest[sizes[at]]):
-        at += 1
-    if at == len(sizes):
-        yield room, ()
-        return
-    size = sizes[at]
-    most = min(rest[size], room // size)
-    for n in range(most, -1, -1):
-        if n < most and room - n * size - from_here[at + 1] >= size:
+    sizes = [s for s, n in rest.items() if n]
+    taken, other, sums = (), room, _sums(sizes, rest, room)
+    for waste in range(room + 1):
+        if sizes and sizes[-1] <= waste:
+            size = sizes.pop()
+            taken, other = ((size, rest[size]), *taken), other - size * rest[size]
+            sums = _sums(sizes, rest, room)
+        if other < waste:
             return
-        for waste, pieces in _fill(sizes, rest, from_here, at + 1, room - n * size):
-            if n == most or waste < size:
-                yield waste, ((size, n), *pieces) if n else pieces
+        for pieces in _exactly(sizes, rest, sums, 0, other - waste):
+            yield *pieces, *taken
+
+
+def _sums(sizes: list[int], rest: dict[int, int], room: int) -> list[int]:
+    """For each place in ``sizes``, and the end: the totals up to ``room`` that pieces from there on can have, as bits."""
+    sums, within = [1], (1 << room + 1) - 1
+    for size in reversed(sizes):
+        reached, n, step = sums[-1], min(rest[size], room // size), 1
+        while n:
+            step = min(step, n)
+            reached |= reached << size * step & within
+            n, step = n - step, 2 * step
+        sums.append(reached)
+    return sums[::-1]
+
+
+def _exactly(sizes: list[int], rest: dict[int, int], sums: list[int], at: int, total: int) -> Iterator[tuple]:
+    """Every choice of pieces from ``sizes[at]`` on with this total, large pieces first."""
+    if not total:
+        yield ()
+        return
+    while sums[at] >> total & 1:
+        size = sizes[at]
+        at += 1
+        for n in range(min(rest[size], total // size), 0, -1):
+            if sums[at] >> total - n * size & 1:
+                for pieces in _exactly(sizes, rest, sums, at, total - n * size):
+                    yield (size, n), *pieces
