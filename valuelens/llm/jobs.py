@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import (chat, decontaminate, exact_dedup, packing, passage_dedup, simhash, suffix_dedup, token_store,
-                           toxicity, warc)
+from valuelens.llm import (alignment, chat, chunk_codec, decontaminate, exact_dedup, packing, passage_dedup, simhash,
+                           suffix_dedup, token_store, toxicity, warc, whitening)
 from valuelens.sources.tables import read_table
 from valuelens.sources.workspace import new_dir
 
@@ -99,3 +99,20 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_dir(spark, "tokens")
     token_store.write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_store.with_checksum(token_store.read_token_files(spark, path))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode all documents with byte-level BPE; digests of the ids and of the decoded texts."""
+    coded = chunk_codec.encode_shared_chunks_once(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their eight strongest components, each with variance 1."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are in the corpus."""
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
