@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.llm.byte_bpe import ByteBpe, byte_bpe_in_task
-from valuelens.llm.common import broadcast_below, written
+from valuelens.llm.common import broadcast_below, broadcast_if_small, written
 from valuelens.llm.windows import BYTE_HASHES, SLICE, RollingHash, mixed
 
 #: Bytes whose rolling hash decides whether a chunk ends, the mean length of chunks, and their least length.
@@ -114,6 +114,11 @@ def encode_shared_chunks_once(docs: DataFrame, tokenizer_json: str) -> DataFrame
     encoded = written(encoded.dropDuplicates(["high", "low"]), "encoded_chunks", compression="zstd")
     reused = (held.distinct().join(broadcast_below(encoded, F.length("ids") + 40), ["high", "low"])
               .groupBy("row").agg(F.collect_list(F.struct("high", "low", "ids")).alias("reused")))
+    sharing = held.join(broadcast_if_small(encoded.select("high", "low")), ["high", "low"]).select("row").distinct()
+    sharing = broadcast_if_small(written(sharing, "sharing_rows"))
+    # Only texts that share chunks move to where their ids are.
+    joined = rows.join(sharing, "row", "left_semi").join(reused, "row").select("doc_id", "text", "reused")
+    alone = rows.join(sharing, "row", "left_anti").select("doc_id", "text", F.lit(None).cast(reused.schema["reused"].dataType))
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = byte_bpe_in_task(tokenizer_json)
@@ -128,7 +133,7 @@ def encode_shared_chunks_once(docs: DataFrame, tokenizer_json: str) -> DataFrame
                 result.insert(0, "doc_id", some["doc_id"].to_numpy())
                 yield result
 
-    return rows.join(reused, "row", "left").select("doc_id", "text", "reused").mapInPandas(
+    return joined.union(alone).mapInPandas(
         finish, "doc_id long, ids binary, n_tokens long, decoded string")
 
 
