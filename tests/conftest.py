@@ -48,3 +48,9 @@ def duck(sf_dir):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     yield con
     con.close()
+
+
+@pytest.fixture()
+def work():
+    """A new folder for what a test's streams read and write."""
+    return tempfile.mkdtemp(prefix="stream-")

@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from valuelens.operators import clustering, payments
+from valuelens.config import PaymentRules
+from valuelens.operators import clustering, features, forecast, payments
 from valuelens.plans import (model_jobs, payment_jobs, run_jobs, segment_jobs, snapshot_jobs)
+from valuelens.sources import extract_csv
 from valuelens.sources.tables import payment_log
 
 
@@ -48,11 +52,53 @@ def test_kmeans_fit_invariants(spark, sf_dir):
         assert sizes[c.cluster_id] == sum(1 for r in labelled if r["cluster_label"] == c.cluster_id)
 
 
-def test_cost_by_k_is_the_recomputed_cost(spark, sf_dir):
-    rows = {r["k"]: r for r in segment_jobs.kmeans_cost_by_k(spark, sf_dir).collect()}
+def test_cost_by_k_is_the_recomputed_cost(spark, sf_dir, tmp_path):
+    rows = {r["k"]: r for r in segment_jobs.kmeans_cost_by_k(spark, sf_dir, str(tmp_path)).collect()}
     assert sorted(rows) == list(range(2, 9))
-    assert all(1 <= rows[k]["clusters"] <= k for k in rows)
-    assert rows[8]["cost"] < rows[2]["cost"]
+    points = np.array([tuple(r)[1:] for r in segment_jobs.rfm_minmax_scaled(spark, sf_dir).select("user_id", *features.NORM_COLUMNS).collect()])
+    saved = spark.read.parquet(str(tmp_path / "centres")).collect()
+    for k, row in rows.items():
+        centres = np.array([[r[c] for c in features.NORM_COLUMNS] for r in saved if r["k"] == k])
+        distances = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        assert row["cost"] == pytest.approx(distances.min(axis=1).sum(), rel=1e-6)
+        assert row["clusters"] == len(set(nearest))
+        for i in set(nearest):
+            assert np.abs(points[nearest == i].mean(axis=0) - centres[i]).max() < 1e-3
+
+
+def test_spend_forecast_beats_repeating_the_last_period(spark, sf_dir, tmp_path):
+    rows = model_jobs.spend_forecast(spark, sf_dir, str(tmp_path)).collect()
+    assert len(rows) >= 200 and all(r["user_id"][-1] in "01" and r["predicted_spend"] >= 0 for r in rows)
+    error = sum(abs(r["predicted_spend"] - r["actual_spend"]) for r in rows)
+    assert error <= 0.9 * sum(abs(r["early_spend"] - r["actual_spend"]) for r in rows)
+    trend = {r["user_id"]: (r["early_spend"], r["late_spend"]) for r in payment_jobs.value_trend_classes(spark, sf_dir).collect()}
+    assert all(trend[r["user_id"]] == (r["early_spend"], r["actual_spend"]) for r in rows)
+    coming = spark.read.parquet(str(tmp_path / "next_period"))
+    assert coming.count() == sum(late > 0 for _, late in trend.values())
+    again = forecast.forecast_spend(PipelineModel.load(str(tmp_path / "model")), forecast.spend_features(
+        payment_log(spark, sf_dir), PaymentRules().late_start, PaymentRules().late_end))
+    assert sorted(again.select("user_id", "predicted_spend").collect()) == sorted(coming.collect())
+
+
+def test_one_run_from_extract_files_to_the_report(spark, tmp_path):
+    header = "user_id,gender,age,last_pay_time,pay_num,pay_times"
+    # Extract records made up for the test.
+    good = [f"U{i},{1 + i % 2},{20 + i},2016/7/{1 + i % 20},{10.5 * i},{1 + i % 9}" for i in range(1, 41)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([header, *good[:20], "U99,1,abc,2016/7/1,5,1"]), encoding="utf-8")
+    (tmp_path / "in" / "b.csv").write_text("\n".join([header, *good[20:], good[20], "U98,1,30,2016/7/1,NaN,1"]), encoding="utf-8")
+    run = tmp_path / "run"
+    segments = run_jobs.segmentation_from_extracts(spark, str(tmp_path / "in"), str(run)).collect()
+    assert sorted(r["user_id"] for r in segments) == sorted(line.split(",")[0] for line in good)
+    bad = extract_csv.quarantined_lines(spark, str(run / "records")).collect()
+    assert [(r["line_no"], r["line"]) for r in bad] == [(22, "U99,1,abc,2016/7/1,5,1")]
+    summary = spark.read.parquet(str(run / "summary")).first()
+    assert (summary["raw_rows"], summary["kept_rows"]) == (42, 40)
+    report = {(r["section"], r["label"], r["metric"]): r["value"] for r in spark.read.parquet(str(run / "report")).collect()}
+    assert report["kpis", None, "customers"] == 40
+    sizes = {r["cluster_id"]: 0 for r in spark.read.parquet(str(run / "centres")).collect()}
+    assert {r["cluster_label"] for r in segments} <= set(sizes)
 
 
 def test_segmentation_run_labels_customers_by_their_own_fit(spark, sf_dir):

@@ -9,11 +9,11 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import rows_equal
-from valuelens.plans import (payment_jobs, payment_sql, report_jobs, report_sql, run_jobs, run_sql, segment_jobs,
+from valuelens.plans import (activity_jobs, activity_sql, payment_jobs, payment_sql, report_jobs, report_sql, run_jobs, run_sql, segment_jobs,
                              segment_sql, snapshot_jobs, snapshot_sql, upsert_jobs, upsert_sql)
 
 MODULES = [(snapshot_jobs, snapshot_sql), (segment_jobs, segment_sql), (report_jobs, report_sql),
-           (payment_jobs, payment_sql), (upsert_jobs, upsert_sql), (run_jobs, run_sql)]
+           (payment_jobs, payment_sql), (activity_jobs, activity_sql), (upsert_jobs, upsert_sql), (run_jobs, run_sql)]
 
 
 def _cases():

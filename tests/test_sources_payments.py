@@ -84,12 +84,12 @@ def test_line_numbers_survive_many_file_splits(spark):
         fh.write("\n".join(lines) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     try:
-        numbered = extract_csv.numbered_lines(spark, folder)
-        assert numbered.rdd.getNumPartitions() > 4
-        got = {r["line_no"]: r["line"] for r in numbered.collect()}
+        out = extract_csv.ingest_extracts(spark, folder, os.path.join(tempfile.mkdtemp(prefix="ingest-"), "run"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got == {i + 1: line for i, line in enumerate(lines)}
+    assert spark.read.parquet(out).select("split").distinct().count() > 4
+    got = {r["line_no"]: r["line"] for r in extract_csv.quarantined_lines(spark, out).collect()}
+    assert got == {i + 1: line for i, line in enumerate(lines) if line.endswith("bad")}
 
 
 def test_segment_export_round_trip_keeps_display_names(spark):

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from valuelens.operators import payments
@@ -43,11 +42,6 @@ def _arrive(spark, rows, source, order_key, first):
         os.utime(target, (first + order_key, first + order_key))
 
 
-@pytest.fixture()
-def work():
-    return tempfile.mkdtemp(prefix="stream-")
-
-
 def _feed(spark, rows, source, batches, start):
     rows = sorted(rows, key=lambda r: r[3])
     size = -(-len(rows) // batches)
@@ -131,7 +125,14 @@ def test_a_device_clock_that_runs_ahead_loses_no_later_payment(spark, work):
 def test_a_busy_day_is_written_by_several_tasks(spark, work):
     at = dt.datetime(2016, 6, 1, 9)
     rows = [(i, f"u{i}", at, at, 1.0, "app", "success") for i in range(200)]
-    ledger = pstream.PaymentLedger(spark, f"{work}/ledger")
-    ledger.record(spark.createDataFrame(rows, LOG_SCHEMA).withColumn("logged_date", F.to_date("logged_ts")).repartition(4), 0)
-    assert len([f for f in os.listdir(f"{work}/ledger/logged_date=2016-06-01") if f.endswith(".parquet")]) == 4
-    assert ledger.payments().count() == 200
+    payments_of_day = spark.createDataFrame(rows, LOG_SCHEMA).withColumn("logged_date", F.to_date("logged_ts")).repartition(4)
+    for target, name in (("1k", "large"), ("64m", "small")):  # what counts as a large file
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", target)
+        try:
+            ledger = pstream.PaymentLedger(spark, f"{work}/{name}")
+            ledger.record(payments_of_day, 0)
+        finally:
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        files = [f for f in os.listdir(f"{work}/{name}/logged_date=2016-06-01") if f.endswith(".parquet")]
+        assert len(files) > 1 if name == "large" else len(files) == 1
+        assert ledger.payments().count() == 200

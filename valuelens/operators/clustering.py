@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from valuelens.config import SegmentRules
 from valuelens.operators.features import NORM_COLUMNS, rfm_minmax
 from valuelens.operators.rfm import SCORED_COLUMNS
+from valuelens.sources.workspace import reliable
 
 SEGMENT_COLUMNS = ["user_id", "gender", "age", "R", "F", "M", "cluster_label", "segment",
                    "R_score", "F_score", "M_score", "rfm_total_score", "customer_value_level",
@@ -139,16 +140,22 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str] = NORM_COLUMNS, rules: Seg
     sorted within partitions: the same input and settings then always give
     the same centres.
     """
-    if (k or rules.k) > rules.max_centroids:
-        raise ValueError(f"k = {k or rules.k} is above max_centroids = {rules.max_centroids}")
     if points.limit(1).count() == 0:
         raise ValueError("no points to cluster: no customer has complete measures")
+    return _fit(_laid_out(points, cols, rules, key), k or rules.k, rules)
+
+
+def _laid_out(points: DataFrame, cols: Sequence[str], rules: SegmentRules, key: str = "user_id") -> DataFrame:
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points.select(key, *cols))
     parts = rules.fit_partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = assembled.repartition(parts, key).sortWithinPartitions(key)
-    km = KMeans(k=k or rules.k, maxIter=rules.max_iter, seed=rules.seed, tol=rules.tol,
-                featuresCol="_features", predictionCol="_cluster")
-    return km.fit(laid_out)
+    return assembled.repartition(parts, key).sortWithinPartitions(key)
+
+
+def _fit(laid_out: DataFrame, k: int, rules: SegmentRules) -> KMeansModel:
+    if k > rules.max_centroids:
+        raise ValueError(f"k = {k} is above max_centroids = {rules.max_centroids}")
+    return KMeans(k=k, maxIter=rules.max_iter, seed=rules.seed, tol=rules.tol, featuresCol="_features",
+                  predictionCol="_cluster").fit(laid_out)
 
 
 def model_centres(model: KMeansModel) -> list[Centre]:
@@ -178,14 +185,15 @@ def cluster_sizes_with_centres(points: DataFrame, centres: Sequence[Centre], spa
             .select("cluster_id", *cols, "size"))
 
 
-def cost_by_k(spark: SparkSession, points: DataFrame, ks: Sequence[int], rules: SegmentRules = SegmentRules(),
-              cols: Sequence[str] = NORM_COLUMNS) -> DataFrame:
-    """Within-cluster cost and non-empty cluster count of a k-means fit per k.
+def fits_by_k(points: DataFrame, ks: Sequence[int], rules: SegmentRules = SegmentRules(),
+              cols: Sequence[str] = NORM_COLUMNS) -> dict[int, list[Centre]]:
+    """The centres of a k-means fit per k; the points are laid out once and kept for all fits."""
+    laid_out = reliable(_laid_out(points, cols, rules))
+    return {k: model_centres(_fit(laid_out, k, rules)) for k in ks}
 
-    One fit per k (model selection over a parameter), then one pass over the
-    points evaluates the cost of every fit from its centres.
-    """
-    fits = {k: model_centres(fit_kmeans(points, cols, rules, k=k)) for k in ks}
+
+def cost_by_k(points: DataFrame, fits: dict[int, list[Centre]], cols: Sequence[str] = NORM_COLUMNS) -> DataFrame:
+    """Within-cluster cost and non-empty cluster count of every fit, from its centres, in one pass over the points."""
     aggs = []
     for k, centres in fits.items():
         best = nearest(cols, centres)

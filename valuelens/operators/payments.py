@@ -39,6 +39,11 @@ def successful(log: DataFrame, rules: PaymentRules = PaymentRules()) -> Column:
     return F.col("status") == rules.success_status
 
 
+def counted(rules: PaymentRules = PaymentRules()) -> Column:
+    """Payments that count towards a customer's value: successful, with a customer and a positive amount."""
+    return (F.col("status") == rules.success_status) & F.col("user_id").isNotNull() & (F.col("amount") > 0)
+
+
 def lag_micros() -> Column:
     return micros_between("pay_ts", "logged_ts")
 
@@ -49,12 +54,8 @@ def is_late(rules: PaymentRules = PaymentRules()) -> Column:
 
 
 def customer_totals(log: DataFrame, rules: PaymentRules = PaymentRules()) -> DataFrame:
-    """Snapshot-shaped rows per customer: last payment time, exact total, payment count.
-
-    Payments are successful, with a customer and a positive amount.
-    """
-    paid = log.filter(successful(log, rules) & F.col("user_id").isNotNull() & (F.col("amount") > 0))
-    return (distinct_payments(paid.select("pay_id", "user_id", "pay_ts", "amount"))
+    """Snapshot-shaped rows per customer: last payment time, exact total, payment count."""
+    return (distinct_payments(log.filter(counted(rules)).select("pay_id", "user_id", "pay_ts", "amount"))
             .groupBy("user_id")
             .agg(F.max("pay_ts").alias("last_pay_ts"),
                  cents_to_yuan(F.sum(to_cents("amount"))).alias("pay_num"),

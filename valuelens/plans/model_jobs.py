@@ -6,14 +6,15 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.config import SegmentRules
-from valuelens.operators import churn, clustering, features
+from valuelens.config import PaymentRules, SegmentRules
+from valuelens.operators import churn, clustering, features, forecast
 from valuelens.plans.payment_jobs import rfm_scoring_from_payments
 from valuelens.plans.snapshot_jobs import rfm_scored_customers
-from valuelens.sources.tables import churn_labels
+from valuelens.sources.tables import churn_labels, payment_log
 from valuelens.sources.workspace import new_dir, reliable
 
 SEGMENTS = SegmentRules()
+PAYMENTS = PaymentRules()
 
 
 def churn_model_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -78,3 +79,23 @@ def churn_model_evaluation(spark: SparkSession, data_dir: str, threshold: float
         "customers", "churned", F.lit(auc).alias("auc"),
         F.try_divide(F.col("_tp").cast("double"), F.col("_pp")).alias("precision"),
         F.try_divide(F.col("_tp").cast("double"), F.col("churned")).alias("recall"))
+
+
+def spend_forecast(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Forecast customers' spend over 25 days from the 25 days before; forecasts and truth for held-out customers.
+
+    Kept under ``run_dir``: the ``model``, and ``next_period``, the forecast for the 25 days after the
+    log's last period for every customer who paid in it.
+    """
+    run_dir = run_dir or new_dir(spark, "spend_forecast")
+    log = payment_log(spark, data_dir)
+    early = forecast.spend_features(log, PAYMENTS.early_start, PAYMENTS.late_start, PAYMENTS)
+    late = forecast.spend_features(log, PAYMENTS.late_start, PAYMENTS.late_end, PAYMENTS)
+    spent_later = late.select("user_id", F.col("spend").alias("next_spend"))
+    rows = reliable(early.join(spent_later, "user_id", "left").fillna(0.0, ["next_spend"]))
+    held_out = churn.holdout_flag(F.col("user_id"))
+    model = forecast.fit_forecast(rows.filter(~held_out))
+    model.save(f"{run_dir}/model")
+    forecast.forecast_spend(model, late).select("user_id", "predicted_spend").write.parquet(f"{run_dir}/next_period")
+    return forecast.forecast_spend(model, rows.filter(held_out)).select(
+        "user_id", F.col("spend").alias("early_spend"), F.col("next_spend").alias("actual_spend"), "predicted_spend")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from valuelens.config import PaymentRules, RfmRules
-from valuelens.operators import payments, rfm
+from valuelens.operators import payer_sketches, payments, rfm
 from valuelens.plans.snapshot_jobs import clean_snapshot, rfm_scored_customers
 from valuelens.sources.tables import payment_log, snapshot
+from valuelens.sources.workspace import new_dir
 
 PAYMENTS = PaymentRules()
 RULES = RfmRules()
@@ -80,3 +81,10 @@ def approx_distinct_payers_daily(spark: SparkSession, data_dir: str) -> DataFram
 def approx_heavy_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers making at least one percent of successful payments."""
     return payments.heavy_payers(payment_log(spark, data_dir), 0.01, PAYMENTS)
+
+
+def approx_active_payers(spark: SparkSession, data_dir: str, sketches_dir: str | None = None) -> DataFrame:
+    """Estimated payers of the last 7 and 30 days for every date, from daily sketches that are stored for other ranges."""
+    sketches_dir = sketches_dir or new_dir(spark, "daily_payers")
+    payer_sketches.daily_sketches(payment_log(spark, data_dir), PAYMENTS).write.parquet(sketches_dir)
+    return payer_sketches.rolling_payers(spark.read.parquet(sketches_dir), [7, 30])

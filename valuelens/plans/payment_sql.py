@@ -6,22 +6,22 @@ from valuelens.plans.snapshot_sql import CLEAN_CTE, SCORED_CTE
 DISTINCT_PAYMENTS_CTE = """
 pays AS (SELECT DISTINCT ON (pay_id) * FROM payment_log)"""
 
-_CENTS = "round(amount * 100)::BIGINT"
+CENTS = "round(amount * 100)::BIGINT"
 _CHANNEL = "coalesce(lower(trim(channel, ' ' || chr(9))), 'unknown')"
 
 CUSTOMER_SNAPSHOT_FROM_PAYMENTS_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + f"""
-SELECT user_id, max(pay_ts)::DATE AS last_pay_date, sum({_CENTS})::DOUBLE / 100 AS pay_num,
+SELECT user_id, max(pay_ts)::DATE AS last_pay_date, sum({CENTS})::DOUBLE / 100 AS pay_num,
        count(*)::BIGINT AS pay_times
 FROM pays WHERE status = 'success' AND user_id IS NOT NULL AND amount > 0 GROUP BY user_id"""
 
 
-def _half_up_2(expr: str) -> str:
+def half_up_2(expr: str) -> str:
     return f"round(CAST(CAST(({expr})::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE"
 
 
 RFM_SCORING_FROM_PAYMENTS_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + f""",
 snap AS (
-  SELECT user_id, max(pay_ts)::DATE AS d, sum({_CENTS})::DOUBLE / 100 AS pay_num, count(*) AS pay_times
+  SELECT user_id, max(pay_ts)::DATE AS d, sum({CENTS})::DOUBLE / 100 AS pay_num, count(*) AS pay_times
   FROM pays WHERE status = 'success' AND user_id IS NOT NULL AND amount > 0 GROUP BY user_id
 ),
 m AS (
@@ -31,7 +31,7 @@ m AS (
   FROM snap
 ),
 fm AS (
-  SELECT user_id, R, {_half_up_2('pay_times / months')} AS F, {_half_up_2('pay_num / months')} AS M,
+  SELECT user_id, R, {half_up_2('pay_times / months')} AS F, {half_up_2('pay_num / months')} AS M,
          (CASE WHEN pay_times >= 2 THEN 1 ELSE 0 END)::INTEGER AS is_repeat_customer
   FROM m
 ),
@@ -53,7 +53,7 @@ SELECT pay_id, count(*)::BIGINT AS copies FROM payment_log GROUP BY pay_id HAVIN
 
 DAILY_PAYMENT_TOTALS_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + f"""
 SELECT pay_ts::DATE AS pay_date, {_CHANNEL} AS channel, count(*)::BIGINT AS payments,
-       coalesce(sum({_CENTS}), 0)::DOUBLE / 100 AS amount_sum, count(DISTINCT user_id)::BIGINT AS payers
+       coalesce(sum({CENTS}), 0)::DOUBLE / 100 AS amount_sum, count(DISTINCT user_id)::BIGINT AS payers
 FROM pays WHERE status = 'success' GROUP BY 1, 2"""
 
 LATE_PAYMENT_QUARANTINE_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + """
@@ -62,7 +62,7 @@ FROM pays WHERE date_diff('microsecond', pay_ts, logged_ts) > 48 * 3600000000"""
 
 TOP_PAYERS_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + f""",
 totals AS (
-  SELECT user_id, sum({_CENTS}) AS cents, count(*)::BIGINT AS payments
+  SELECT user_id, sum({CENTS}) AS cents, count(*)::BIGINT AS payments
   FROM pays WHERE status = 'success' AND user_id IS NOT NULL AND amount IS NOT NULL GROUP BY user_id
 )
 SELECT row_number() OVER (ORDER BY cents DESC, user_id)::INTEGER AS rank, user_id, cents::DOUBLE / 100 AS total,
@@ -77,7 +77,7 @@ GROUP BY user_id"""
 
 PAYMENT_SNAPSHOT_RECONCILIATION_SQL = "WITH " + CLEAN_CTE + "," + DISTINCT_PAYMENTS_CTE + f""",
 logt AS (
-  SELECT user_id, sum({_CENTS}) AS cents, count(*)::BIGINT AS n
+  SELECT user_id, sum({CENTS}) AS cents, count(*)::BIGINT AS n
   FROM pays WHERE status = 'success' AND user_id IS NOT NULL AND amount > 0 GROUP BY user_id
 )
 SELECT c.user_id, c.pay_num AS snapshot_pay_num, l.cents::DOUBLE / 100 AS log_pay_num,
@@ -87,7 +87,7 @@ FROM clean c JOIN logt l USING (user_id)"""
 
 CHANNEL_MIX_BY_TIER_SQL = "WITH " + SCORED_CTE + "," + DISTINCT_PAYMENTS_CTE + f"""
 SELECT s.customer_value_level, {_CHANNEL} AS channel, count(*)::BIGINT AS payments,
-       sum({_CENTS})::DOUBLE / 100 AS amount_sum, count(DISTINCT p.user_id)::BIGINT AS customers
+       sum({CENTS})::DOUBLE / 100 AS amount_sum, count(DISTINCT p.user_id)::BIGINT AS customers
 FROM pays p JOIN scored s USING (user_id)
 WHERE p.status = 'success' AND p.amount IS NOT NULL
 GROUP BY 1, 2"""
@@ -107,8 +107,8 @@ FROM pays"""
 VALUE_TREND_CLASSES_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + f""",
 per_user AS (
   SELECT user_id,
-         coalesce(sum({_CENTS}) FILTER (WHERE pay_ts < TIMESTAMP '2016-06-26'), 0) AS early,
-         coalesce(sum({_CENTS}) FILTER (WHERE pay_ts >= TIMESTAMP '2016-06-26'), 0) AS late
+         coalesce(sum({CENTS}) FILTER (WHERE pay_ts < TIMESTAMP '2016-06-26'), 0) AS early,
+         coalesce(sum({CENTS}) FILTER (WHERE pay_ts >= TIMESTAMP '2016-06-26'), 0) AS late
   FROM pays
   WHERE status = 'success' AND user_id IS NOT NULL AND amount IS NOT NULL
     AND pay_ts >= TIMESTAMP '2016-06-01' AND pay_ts < TIMESTAMP '2016-07-21'

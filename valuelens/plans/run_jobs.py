@@ -13,7 +13,7 @@ from valuelens.functions.money import half_up_ratio, pct_half_up
 from valuelens.operators import cleaning, clustering, features, payments, reports, rfm
 from valuelens.operators.clustering import SEGMENT_COLUMNS
 from valuelens.plans.segment_jobs import segment_table_given_centroids
-from valuelens.sources import segment_store
+from valuelens.sources import extract_csv, segment_store
 from valuelens.sources.tables import display_labels, payment_log, snapshot
 from valuelens.sources.workspace import new_dir, reliable
 
@@ -27,6 +27,13 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
                                 window_start: dt.date = RfmRules.window_start,
                                 cutoff: dt.date = RfmRules.cutoff,
                                 rules: SegmentRules = SEGMENTS) -> DataFrame:
+    """Segment the customers of the snapshot table; see :func:`segment_customers`."""
+    return segment_customers(snapshot(spark, data_dir), run_dir, export_root, window_start, cutoff, rules)
+
+
+def segment_customers(raw: DataFrame, run_dir: str | None = None, export_root: str | None = None,
+                      window_start: dt.date = RfmRules.window_start, cutoff: dt.date = RfmRules.cutoff,
+                      rules: SegmentRules = SEGMENTS) -> DataFrame:
     """Audit, clean, score, fit four segments and export the segment table; return the export.
 
     Kept with the run (under ``run_dir``): one summary row with the quality
@@ -38,10 +45,9 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
     """
     if rules.k > len(rules.rank_names):
         raise ValueError(f"{rules.k} segments need as many rank_names, not {len(rules.rank_names)}")
-    r_rules = replace(RfmRules(), window_start=window_start, cutoff=cutoff)
+    spark, r_rules = raw.sparkSession, replace(RfmRules(), window_start=window_start, cutoff=cutoff)
     run_dir = run_dir or new_dir(spark, "customer_value_runs")
     export_root = export_root or f"{run_dir}/export"
-    raw = snapshot(spark, data_dir)
 
     audit = cleaning.quality_audit(raw).collect()[0]
     scored = reliable(rfm.score_customers(cleaning.clean_customers(raw, r_rules, keep_pay_date=True), r_rules))
@@ -71,6 +77,20 @@ def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str
     return segment_store.load_segments(spark, export)
 
 
+def segmentation_from_extracts(spark: SparkSession, extracts_path: str, run_dir: str | None = None) -> DataFrame:
+    """The whole run from raw files: read the customer extract CSV files, segment the customers and report on them.
+
+    Returns the exported segment table. Kept under ``run_dir``: the accepted and the malformed
+    records (``records``, with file and line), all that :func:`segment_customers` keeps, and the
+    ``report`` over this export. Errors propagate to the caller.
+    """
+    run_dir = run_dir or new_dir(spark, "customer_value_runs")
+    records = extract_csv.ingest_extracts(spark, extracts_path, f"{run_dir}/records")
+    segments = segment_customers(extract_csv.accepted_records(spark, records), run_dir)
+    value_report(segments).write.parquet(f"{run_dir}/report")
+    return segments
+
+
 def segment_csv_export_roundtrip(spark: SparkSession, data_dir: str, export_root: str | None = None,
                                  num_files: int | None = None) -> DataFrame:
     """Export the segment table with display names as CSV, then read it back with an explicit schema."""
@@ -159,7 +179,12 @@ def customer_value_report(spark: SparkSession, data_dir: str, export_path: str |
         seg = customer_value_segmentation(spark, data_dir)
     else:
         seg = segment_store.load_segments(spark, export_path)
-    tables = report_tables(spark, reliable(seg))
+    return value_report(seg)
+
+
+def value_report(seg: DataFrame) -> DataFrame:
+    """All report tables over a segment table, in long form."""
+    tables = report_tables(seg.sparkSession, reliable(seg))
     parts = []
     for section, df in tables.items():
         label = REPORT_LABELS[section]

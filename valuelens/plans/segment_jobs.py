@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +110,17 @@ def _small_result(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(df.collect(), df.schema)
 
 
-def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within-cluster cost and non-empty clusters of k-means fits for k = 2..8."""
+def kmeans_cost_by_k(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Within-cluster cost and non-empty clusters of k-means fits for k = 2..8.
+
+    The centres of every fit are kept as ``centres`` (with their ``k``) under ``run_dir``.
+    """
+    run_dir = run_dir or new_dir(spark, "kmeans_by_k")
     points = reliable(rfm_minmax_scaled(spark, data_dir))
-    return _small_result(spark, clustering.cost_by_k(spark, points, range(2, 9), SEGMENTS))
+    fits = clustering.fits_by_k(points, range(2, 9), SEGMENTS)
+    centres = [clustering.centres_frame(spark, c).withColumn("k", F.lit(k)) for k, c in fits.items()]
+    reduce(DataFrame.unionByName, centres).coalesce(1).write.parquet(f"{run_dir}/centres")
+    return _small_result(spark, clustering.cost_by_k(points, fits))
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

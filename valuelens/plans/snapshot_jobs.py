@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from valuelens.config import RfmRules
 from valuelens.operators import cleaning, rfm
 from valuelens.operators.features import complete_measures
-from valuelens.sources.tables import snapshot
+from valuelens.operators.identity import linked_ids
+from valuelens.operators.payments import distinct_payments
+from valuelens.sources.tables import payment_log, snapshot
 from valuelens.sources.workspace import new_dir
 
 RULES = RfmRules()
@@ -122,3 +124,9 @@ def approx_rfm_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100
     est = scored.agg(*[F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(c) for c in ("R", "F", "M")])
     return est.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("R").alias("r_q"), F.col("F").alias("f_q"),
                                             F.col("M").alias("m_q"))))
+
+
+def linked_customer_ids(spark: SparkSession, data_dir: str, extract_records: DataFrame) -> DataFrame:
+    """Customers whose id is spelled in several ways in the snapshot, the extract files' records or the payment log."""
+    payments = distinct_payments(payment_log(spark, data_dir).select("pay_id", "user_id"))
+    return linked_ids({"snapshot_rows": snapshot(spark, data_dir), "csv_rows": extract_records, "payments": payments})

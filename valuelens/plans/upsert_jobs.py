@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.config import RfmRules
+from valuelens.operators.history import CustomerHistory, with_payments
 from valuelens.operators.rescoring import ScoreLog, rescore
 from valuelens.operators.upsert import CustomerTable, changed_keys, keyed
-from valuelens.sources.tables import snapshot
+from valuelens.sources.tables import payment_log, snapshot
 from valuelens.sources.workspace import new_dir
 
 RULES = RfmRules()
@@ -47,3 +48,10 @@ def incremental_rescore_after_upsert(spark: SparkSession, data_dir: str, root: s
     for batch_id, day in enumerate(extract_days(raw)):
         apply_extract(table, scores, raw.filter(F.to_date("extract_ts") == F.lit(day)), batch_id)
     return scores.current()
+
+
+def customer_history_from_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each customer's row with the time for which it held and the payments logged under it."""
+    table = CustomerHistory(spark, root or new_dir(spark, "customer_history"))
+    table.extend(snapshot(spark, data_dir), 0)
+    return with_payments(table.versions(), payment_log(spark, data_dir))

@@ -1,17 +1,15 @@
 """Customer extract CSV files: typed records plus a quarantine of malformed lines.
 
-Files are read as text with their position in the file, so a malformed
-record can be reported by file and line number. Line numbers are computed
-without gathering a file into one task: each file split numbers its own
-lines and adds the line count of the file's earlier splits (a table with one
-row per split). Fields are split by Spark's CSV parser (``from_csv``:
-quoting, whitespace trimming, empty as null) and then validated against the
-column types; a record with a wrong field count or a field that does not
-parse is malformed.
-
-One pass writes both outcomes into one Parquet table partitioned by
+Files are read as text, and fields are split by Spark's CSV parser
+(``from_csv``: quoting, whitespace trimming, empty as null) and then validated
+against the column types; a record with a wrong field count or a field that
+does not parse is malformed. So is a header; as line 1 it is not reported.
+
+One pass writes all lines into one Parquet table partitioned by
 ``record_status``, so the accepted rows and the quarantine always come from
-the same parse and every consumer sees the same split.
+the same parse. Malformed records are reported by file and line number, which
+come from the place of each line in its file split: no file is gathered in one
+task, and the text of accepted records is never shuffled.
 
 A record is one line: extract files do not quote line breaks, and a line
 holding an unterminated quote is reported as malformed.
@@ -36,28 +34,7 @@ EXTRACT_SCHEMA = ", ".join(f"{n} {t.upper()}" for n, t in EXTRACT_FIELDS)
 
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "nullValue": "",
                "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-ACCEPTED, MALFORMED = "accepted", "malformed"
-
-
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` with ``file_path`` and a 1-based ``line_no``.
-
-    Partition columns of the folder layout, if any, are kept.
-    """
-    raw = spark.read.text(path)
-    part_cols = [c for c in raw.columns if c != "value"]
-    raw = raw.select(F.col("value").alias("line"), *part_cols,
-                     F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_pos"))
-    splits = raw.groupBy("file_path", "_block").agg(F.min("_pos").alias("_first"),
-                                                    F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = raw.join(splits, ["file_path", "_block"])
-    return numbered.select("file_path", *part_cols,
-                           (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"),
-                           "line")
+ACCEPTED, MALFORMED, BLANK = "accepted", "malformed", "blank"
 
 
 def _field_ok(text: Column, kind: str) -> Column:
@@ -68,18 +45,26 @@ def _field_ok(text: Column, kind: str) -> Column:
     return text.isNull() | (text.rlike(pattern) & typed.isNotNull())
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Classify each record line (not line 1, not blank) as accepted or malformed, with typed fields."""
-    records = lines.filter((F.col("line_no") > 1) & (F.btrim(F.col("line")) != ""))
+def parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path``: its place, its status and the typed fields of accepted records.
+
+    The place is the file, the start of the split in which the line was read and a number that
+    rises along the split. Only malformed records keep their text. Partition columns of the folder layout, if any, are kept.
+    """
+    raw = spark.read.text(path)
+    places = [*[F.col(c) for c in raw.columns if c != "value"], F.col("_metadata.file_path").alias("file_path"),
+              F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("position")]
     schema = ", ".join(f"{n} STRING" for n in EXTRACT_COLUMNS) + ", _corrupt STRING"
-    parsed = records.withColumn("_f", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
+    parsed = raw.select(*places, F.col("value").alias("line"), F.from_csv("value", schema, CSV_OPTIONS).alias("_f"))
     ok = F.col("_f._corrupt").isNull()
     for name, kind in EXTRACT_FIELDS:
         ok = ok & _field_ok(F.col(f"_f.{name}"), kind)
-    typed = [F.when(ok, F.col(f"_f.{n}").cast(k)).alias(n) for n, k in EXTRACT_FIELDS]
-    keep = [c for c in lines.columns if c not in ("line",)]
-    return parsed.select(*keep, "line", *typed,
-                         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(MALFORMED)).alias("record_status"))
+    status = F.when(F.btrim("line") == "", BLANK).when(ok, ACCEPTED).otherwise(MALFORMED)
+    parsed = parsed.withColumn("record_status", status)
+    accepted, malformed = (F.col("record_status") == s for s in (ACCEPTED, MALFORMED))
+    return parsed.select(*[c for c in parsed.columns if c not in ("line", "_f", "record_status")],
+                         F.when(malformed, F.col("line")).alias("line"),
+                         *[F.when(accepted, F.col(f"_f.{n}").cast(k)).alias(n) for n, k in EXTRACT_FIELDS], "record_status")
 
 
 def ingest_extracts(spark: SparkSession, path: str, out_dir: str) -> str:
@@ -87,7 +72,7 @@ def ingest_extracts(spark: SparkSession, path: str, out_dir: str) -> str:
 
     ``out_dir`` must be a new folder; nothing existing is replaced.
     """
-    parse_records(numbered_lines(spark, path)).write.mode("errorifexists").partitionBy("record_status").parquet(out_dir)
+    parsed_lines(spark, path).write.mode("errorifexists").partitionBy("record_status").parquet(out_dir)
     return out_dir
 
 
@@ -97,9 +82,18 @@ def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The malformed record lines of an ingest, with their file and line number (original text)."""
-    df = _status(spark, out_dir, MALFORMED)
-    return df.select(*[c for c in df.columns if c not in EXTRACT_COLUMNS and c != "record_status"])
+    """The malformed record lines of an ingest, with their file and line number (original text).
+
+    Lines are numbered from the number of lines in each split, so only malformed lines meet another table.
+    """
+    written = spark.read.parquet(out_dir)
+    splits = written.groupBy("file_path", "split").agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("position") - F.col("_first") + F.col("_before") + 1
+    numbered = _status(spark, out_dir, MALFORMED).join(splits, ["file_path", "split"]).withColumn("line_no", number.cast("int"))
+    places = [c for c in written.columns if c not in (*EXTRACT_COLUMNS, "record_status", "split", "position", "line")]
+    return numbered.filter(F.col("line_no") > 1).select(*places, "line_no", "line")
 
 
 def _status(spark: SparkSession, out_dir: str, status: str) -> DataFrame:

@@ -45,7 +45,8 @@ def payment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(source_dir)
 
 
-def _run(writer, checkpoint_dir: str, once: bool) -> StreamingQuery:
+def run_stream(writer, checkpoint_dir: str, once: bool) -> StreamingQuery:
+    """Start the stream; with ``once`` it stops when it has read all that is there."""
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
@@ -108,9 +109,9 @@ class PaymentLedger:
         return fresh.join(seen.filter(on_days).select("pay_id"), "pay_id", "left_anti")
 
     def record(self, payments: DataFrame, batch_id: int) -> None:
-        """Append accepted payments; every task writes its own share of a date."""
+        """Append accepted payments; small shares of a date are written together, and a large date by several tasks."""
         (payments.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .select(*[F.col(c) for c in [*PAYMENT_COLUMNS, "batch_id", "logged_date"]])
+         .select(*[F.col(c) for c in [*PAYMENT_COLUMNS, "batch_id", "logged_date"]]).hint("rebalance", "logged_date")
          .write.mode("append").partitionBy("logged_date").parquet(self.dir))
 
     def payments(self) -> DataFrame:
@@ -133,7 +134,7 @@ def start_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
         ledger.accept(batch, batch_id)
 
     writer = payment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(ingest)
-    return _run(writer, checkpoint_dir, once)
+    return run_stream(writer, checkpoint_dir, once)
 
 
 def ingested_payments(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -169,7 +170,7 @@ def start_customer_state(spark: SparkSession, source_dir: str, state_dir: str, c
         ledger.accept(paid, batch_id, use=append_changes)
 
     writer = payment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(update)
-    return _run(writer, checkpoint_dir, once)
+    return run_stream(writer, checkpoint_dir, once)
 
 
 def customer_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -207,7 +208,7 @@ def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, qu
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         quarantine.accept(batch.filter(is_late(rules)), batch_id)
 
-    q_late = _run(stream.writeStream.foreachBatch(set_aside), f"{checkpoint_root}/quarantine", once)
+    q_late = run_stream(stream.writeStream.foreachBatch(set_aside), f"{checkpoint_root}/quarantine", once)
 
     on_time = (stream.filter(~is_late(rules) & (F.col("status") == rules.success_status))
                .withColumn("_event", F.least(event_time("pay_ts"), event_time("logged_ts")))
@@ -222,7 +223,7 @@ def start_daily_totals(spark: SparkSession, source_dir: str, totals_dir: str, qu
         (batch.drop("window").withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(totals_dir))
 
-    q_totals = _run(partials.writeStream.outputMode("update").foreachBatch(append_changes),
+    q_totals = run_stream(partials.writeStream.outputMode("update").foreachBatch(append_changes),
                     f"{checkpoint_root}/totals", once)
     return [q_late, q_totals]
 
