@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 
-from valuelens.llm import passage_dedup, suffix_dedup
+from valuelens.llm import jobs, passage_dedup, suffix_dedup
 
 
 def texts_with_repeats(seed):
@@ -69,3 +70,33 @@ def test_bytes_match_brute_force(spark, seed, depth):
 def test_an_empty_table_gives_an_empty_result(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert passage_dedup.remove_repeated_passages(none).count() == suffix_dedup.remove_repeated_bytes(none).count() == 0
+
+
+def test_windows_of_50_words_and_400_bytes_and_the_digests(spark, tmp_path):
+    """The jobs with their own windows, on made-up texts around those lengths."""
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randint(0, 9999)}" for _ in range(n))
+    shared = text(120)
+    words = shared.split()
+    texts = [f"{text(20)} {shared}", f"{' '.join(words[:50])} {text(30)}", f"{text(9)} {' '.join(words[30:79])} {text(9)}",
+             f"{text(3)}\n{' '.join(words[40:110])}", shared, text(300), None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    by_words, by_bytes = [], []
+    first, places = {}, defaultdict(int)
+    for i, t in enumerate(texts):
+        own, data = (t or "").split(), (t or "").encode()
+        for at in range(len(own) - 49):
+            first.setdefault(tuple(own[at:at + 50]), i)
+        for at in range(len(data) - 399):
+            places[data[at:at + 400]] += 1
+    for i, t in enumerate(texts):
+        own, data = (t or "").split(), (t or "").encode()
+        gone = covered(own, 50, lambda w: first[w] < i)
+        kept = " ".join(w for w, g in zip(own, gone) if not g)
+        by_words.append((i, len(own), sum(gone), hashlib.sha256(kept.encode()).hexdigest()))
+        gone = covered(data, 400, lambda w: places[bytes(w)] > 1)
+        spans = sum(g and not before for g, before in zip(gone, [False, *gone]))
+        by_bytes.append((i, len(data), sum(gone), spans, hashlib.sha256(bytes(b for b, g in zip(data, gone) if not g)).hexdigest()))
+    assert [r[2] for r in by_words] == [0, 50, 0, 70, 120, 0, 0, 0]
+    assert sorted(map(tuple, jobs.repeated_passages(spark, str(tmp_path)).collect())) == by_words
+    assert sorted(map(tuple, jobs.repeated_bytes(spark, str(tmp_path)).collect())) == by_bytes

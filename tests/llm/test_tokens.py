@@ -19,13 +19,15 @@ TEXTS = [None, "", " ", "Hello  world\n\n it's  FINE ", "éa ́x  y", "a.\x1c
          "don't\r\nstop 123 4", "日本語 テキスト", "word " * 9000, "x" * 5000]
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_cached_ids_equal_whole_text_ids(name):
+def test_cached_ids_equal_whole_text_ids(name, special_as_text):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = special_as_text
     rng = random.Random(3)
     odd = ["".join(rng.choice(" \n\t\x1c a.,!'sé1") for _ in range(30)) for _ in range(2000)]
-    cached = tokens.CachedTokenizer(jobs.tokenizer_file(name))
+    odd += ["a<|endoftext|>b ,<|endoftext|>. x", "<|startoftext|><|endoftext|> <|ENDOFTEXT|>", "a  <|endoftext|>\n b"]
+    cached = tokens.CachedTokenizer(jobs.tokenizer_file(name), special_as_text)
     for texts in (TEXTS, odd, TEXTS):
         expected = [struct.pack(f"<{len(i)}I", *i) for i in (plain.encode(t or "", add_special_tokens=False).ids for t in texts)]
         assert cached.encode(texts) == expected

@@ -31,10 +31,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, text, ranges in zip(rows["doc_id"], rows["text"], rows["ranges"]):
+            for doc_id, text, starts, ends in zip(rows["doc_id"], rows["text"], rows["start"], rows["end"]):
                 words = (text or "").encode().split()
                 kept, at = [], 0
-                for start, end in sorted((r["start"], r["end"]) for r in (ranges if ranges is not None else ())):
+                for start, end in ([] if starts is None else sorted(zip(starts.tolist(), ends.tolist()))):
                     kept += words[at:start]
                     at = end
                 kept += words[at:]

@@ -47,9 +47,14 @@ def repeated_ranges(docs: DataFrame, tokens: Tokens, window: int, part: int, any
 
 
 def with_ranges(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with an array ``ranges`` of each document's ``rows``; few rows are broadcast."""
-    few = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*(c for c in rows.columns if c != "doc_id"))).alias("ranges"))
+    """``docs`` joined with their ``rows``: each other column becomes an array of numbers, all in the same order.
+
+    Few rows are broadcast.
+    """
+    columns = [c for c in rows.columns if c != "doc_id"]
+    few = rows.limit(BROADCAST_ROWS // 2 + 1).count() <= BROADCAST_ROWS // 2
+    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("rows"))
+    lists = lists.select("doc_id", *(F.col("rows")[c].alias(c) for c in columns))
     return docs.join(F.broadcast(lists) if few else lists, "doc_id", how)
 
 
@@ -104,8 +109,7 @@ def _shared_keys(docs: DataFrame, tokens: Tokens, window: int, part: int, anywhe
 def _repeated_windows(docs: DataFrame, opened: DataFrame, tokens: Tokens, window: int, anywhere: bool) -> DataFrame:
     """Repeated windows of the ``opened(doc_id, start, count, n)`` paths, each of which stands for ``n`` equal ones."""
     def of(rows: pd.DataFrame) -> Iterator[dict]:
-        for doc_id, text, ranges in zip(rows["doc_id"], rows["text"], rows["ranges"]):
-            start, count, n = (np.array([r[c] for r in ranges], np.int64) for c in ("start", "count", "n"))
+        for doc_id, text, start, count, n in zip(*(rows[c] for c in ("doc_id", "text", "start", "count", "n"))):
             at, hashes = window_hashes(tokens(text), window, start, count)
             yield {"hash": hashes, "doc_id": doc_id, "start": at, "n": np.repeat(n, count)}
 

@@ -30,9 +30,9 @@ def remove_repeated_bytes(docs: DataFrame, depth: int = 400) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, text, ranges in zip(rows["doc_id"], rows["text"], rows["ranges"]):
+            for doc_id, text, starts, ends in zip(rows["doc_id"], rows["text"], rows["start"], rows["end"]):
                 data = (text or "").encode()
-                spans = sorted((r["start"], r["end"]) for r in (ranges if ranges is not None else ()))
+                spans = ([] if starts is None else sorted(zip(starts.tolist(), ends.tolist())))
                 cuts = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
                 out.append((doc_id, len(data), len(data) - len(kept), len(spans), kept))

@@ -18,15 +18,16 @@ class CachedTokenizer:
 
     For tokenizers that split text at white space before they merge, as byte-level and
     word-end BPE do. A text in which other white space than blanks, tabs and
-    line ends follows a word is encoded in one go. Special tokens' strings are ordinary text.
+    line ends follows a word is encoded in one go. The strings of special tokens get those
+    tokens' ids, as the library has it, or with ``special_as_text`` count as ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.seen: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
