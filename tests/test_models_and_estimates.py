@@ -10,10 +10,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from valuelens.config import PaymentRules
-from valuelens.operators import clustering, features, forecast, payments
+from valuelens.operators import churn, clustering, features, forecast, payments, ranking
 from valuelens.plans import (model_jobs, payment_jobs, run_jobs, segment_jobs, snapshot_jobs)
 from valuelens.sources import extract_csv
-from valuelens.sources.tables import payment_log
+from valuelens.sources.tables import churn_labels, payment_log
 
 
 def _auc(pairs):
@@ -81,6 +81,37 @@ def test_spend_forecast_beats_repeating_the_last_period(spark, sf_dir, tmp_path)
     assert sorted(again.select("user_id", "predicted_spend").collect()) == sorted(coming.collect())
 
 
+def test_contact_list_ranks_by_spend_at_risk_and_tells_churners_apart(spark, sf_dir):
+    rows = [r.asDict() for r in run_jobs.retention_contact_list(spark, sf_dir).collect()]
+    rows.sort(key=lambda r: r["contact_rank"])
+    assert [r["contact_rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda r: (-r["spend_at_risk"], r["user_id"]))
+    assert all(r["spend_at_risk"] == r["churn_probability"] * r["M"] and 0 <= r["churn_probability"] <= 1 for r in rows)
+    assert len(rows) == segment_jobs.segment_table_given_centroids(spark, sf_dir).count()
+    churned = {r["user_id"]: r["churned"] for r in churn_labels(spark, sf_dir).collect()}
+    assert _auc([(r["churn_probability"], churned[r["user_id"]]) for r in rows if r["user_id"] in churned]) >= 0.65
+
+
+def test_no_customer_is_scored_from_their_own_label(spark):
+    """Made-up customers: turning one label around changes others' probabilities, never the customer's own."""
+    features_of = lambda i: (f"U{i}", *(float(x) for x in (i % 60, i % 7, i * 3, 1 + i % 5, 1 + i % 3, 1 + i % 4, 20 + i, 1 + i % 2, i % 2)))
+    schema = "user_id string, " + ", ".join(f"{c} double" for c in churn.CHURN_FEATURES)
+    rows = spark.createDataFrame([features_of(i) for i in range(80)], schema)
+    scores = []
+    for turned in (False, True):
+        labels = [(f"U{i}", (i % 3 == 0) != (turned and i == 5)) for i in range(70)]
+        labels = spark.createDataFrame([(u, int(c)) for u, c in labels], "user_id string, churned int")
+        scores.append({r["user_id"]: r["churn_probability"] for r in churn.score_unseen(rows, labels).collect()})
+    assert len(scores[0]) == 80 and scores[0]["U5"] == pytest.approx(scores[1]["U5"], abs=1e-12)
+    assert any(abs(scores[0][u] - scores[1][u]) > 1e-6 for u in scores[0])
+
+
+def test_ranks_have_no_gaps_across_ranges(spark):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("n"), (F.col("id") % 3).alias("rank_of"))
+    got = ranking.with_rank(rows, F.desc("n")).collect()
+    assert all(r["rank"] == 5000 - r["n"] for r in got) and len(got) == 5000
+
+
 def test_one_run_from_extract_files_to_the_report(spark, tmp_path):
     header = "user_id,gender,age,last_pay_time,pay_num,pay_times"
     # Extract records made up for the test.

@@ -8,6 +8,7 @@ probabilities come back as a column -- no customer rows reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.operators.features import complete_measures
+from valuelens.sources.workspace import reliable
 
 # Numeric features taken from the scored-customer table.
 CHURN_FEATURES = ("R", "F", "M", "R_score", "F_score", "M_score", "age", "gender", "is_repeat_customer")
@@ -55,3 +57,23 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with ``churn_probability`` (probability of class 1)."""
     out = model.transform(rows)
     return out.withColumn("churn_probability", vector_to_array(F.col("_probability"))[1])
+
+
+def score_unseen(features: DataFrame, labels: DataFrame, folds: int = 4) -> DataFrame:
+    """``churn_probability`` of every customer in ``features``, never from a model that was fitted on their own label.
+
+    Customers are dealt into ``folds`` by a hash of their id; each fold is scored by a model that is
+    fitted on the labelled customers of the others. A fold whose others hold one outcome only gets that outcome's share, 0 or 1.
+    """
+    fold = F.pmod(F.xxhash64("user_id"), F.lit(folds)).alias("fold")
+    rows = reliable(labelled(features, labels))
+    scored = []
+    for i in range(folds):
+        others, own = rows.filter(fold != i), features.filter(fold == i)
+        outcomes = [r["churned"] for r in others.select("churned").distinct().collect()]
+        if len(outcomes) > 1:
+            own = score(train(others), own)
+        else:
+            own = own.withColumn("churn_probability", F.lit(float(max(outcomes, default=0))))
+        scored.append(own.select("user_id", "churn_probability"))
+    return reduce(DataFrame.unionByName, scored)

@@ -19,6 +19,7 @@ from valuelens.config import PaymentRules
 from valuelens.functions.dates import day_of, micros_between
 from valuelens.functions.money import cents_to_yuan, to_cents
 from valuelens.functions.text import normalize_code
+from valuelens.operators.ranking import with_rank
 
 PAYMENT_COLUMNS = ["pay_id", "user_id", "pay_ts", "logged_ts", "amount", "channel", "status"]
 MICROS_PER_HOUR = 3_600_000_000
@@ -112,6 +113,26 @@ def top_payers(log: DataFrame, n: int = 20, rules: PaymentRules = PaymentRules()
     return top.select(rank.alias("rank"), "user_id", cents_to_yuan("_cents").alias("total"), "payments")
 
 
+def spend_concentration(totals: DataFrame) -> DataFrame:
+    """What the top 1 to 100 percent of customers bring, from ``customer_totals``.
+
+    ``customers`` is the percentage of all, rounded up; ``share_pct`` is their part of all
+    spend and ``least_spend`` what it takes to belong to them.
+    """
+    ranked = with_rank(totals.select(to_cents("pay_num").alias("cents")), F.desc("cents"))
+    everyone = ranked.agg(F.count(F.lit(1)).alias("n"), F.sum("cents").alias("total")).filter("n > 0")
+    n = everyone.select("n").scalar()
+    # The first percentage that includes a customer.
+    first_pct = (F.call_function("div", (F.col("rank") - 1) * 100, n) + 1).cast("int")
+    steps = ranked.groupBy(first_pct.alias("top_pct")).agg(F.sum("cents").alias("cents"), F.min("cents").alias("least"))
+    rows = everyone.withColumn("top_pct", F.explode(F.sequence(F.lit(1), F.lit(100)))).join(steps, "top_pct", "left")
+    upto = Window.orderBy("top_pct")  # 100 rows
+    spend = F.sum("cents").over(upto)
+    return rows.select("top_pct", F.call_function("div", F.col("top_pct") * F.col("n") + 99, F.lit(100)).alias("customers"),
+                       cents_to_yuan(spend).alias("spend"), (100 * spend / F.col("total")).alias("share_pct"),
+                       cents_to_yuan(F.min("least").over(upto)).alias("least_spend"))
+
+
 def orphan_payments(log: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Payments whose customer is null or absent from the snapshot, per orphan id.
 

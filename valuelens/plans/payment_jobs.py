@@ -88,3 +88,8 @@ def approx_active_payers(spark: SparkSession, data_dir: str, sketches_dir: str |
     sketches_dir = sketches_dir or new_dir(spark, "daily_payers")
     payer_sketches.daily_sketches(payment_log(spark, data_dir), PAYMENTS).write.parquet(sketches_dir)
     return payer_sketches.rolling_payers(spark.read.parquet(sketches_dir), [7, 30])
+
+
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of all spend the top 1 to 100 percent of paying customers bring."""
+    return payments.spend_concentration(payments.customer_totals(payment_log(spark, data_dir), PAYMENTS))

@@ -123,3 +123,14 @@ APPROX_HEAVY_PAYERS_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + """,
 counts AS (SELECT user_id, count(*) AS n FROM pays WHERE status = 'success' AND user_id IS NOT NULL GROUP BY user_id),
 total AS (SELECT sum(n) AS t FROM counts)
 SELECT user_id, n::DOUBLE AS payments_est, n / t AS share FROM counts, total WHERE n * 100 >= t"""
+
+
+SPEND_CONCENTRATION_SQL = "WITH " + DISTINCT_PAYMENTS_CTE + f""",
+totals AS (
+  SELECT user_id, sum({CENTS})::BIGINT AS cents FROM pays WHERE status = 'success' AND user_id IS NOT NULL AND amount > 0 GROUP BY user_id
+),
+ranked AS (SELECT cents, row_number() OVER (ORDER BY cents DESC) AS r, count(*) OVER () AS n, sum(cents) OVER () AS total FROM totals)
+SELECT p::INTEGER AS top_pct, count(*) AS customers, sum(cents)::DOUBLE / 100 AS spend, 100 * sum(cents)::DOUBLE / any_value(total) AS share_pct,
+       min(cents)::DOUBLE / 100 AS least_spend
+FROM range(1, 101) t(p) JOIN ranked ON r <= (p * n + 99) // 100
+GROUP BY p"""

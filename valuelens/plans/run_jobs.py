@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from valuelens.config import RfmRules, SegmentRules
 from valuelens.functions.money import half_up_ratio, pct_half_up
-from valuelens.operators import cleaning, clustering, features, payments, reports, rfm
+from valuelens.operators import churn, cleaning, clustering, features, payments, reports, rfm
 from valuelens.operators.clustering import SEGMENT_COLUMNS
+from valuelens.operators.ranking import with_rank
 from valuelens.plans.segment_jobs import segment_table_given_centroids
+from valuelens.plans.snapshot_jobs import rfm_scored_customers
 from valuelens.sources import extract_csv, segment_store
-from valuelens.sources.tables import display_labels, payment_log, snapshot
+from valuelens.sources.tables import churn_labels, display_labels, payment_log, snapshot
 from valuelens.sources.workspace import new_dir, reliable
 
 SEGMENTS = SegmentRules()
 PROFILE_COLUMNS = ["user_id", "gender", "age", "R", "F", "M", "segment", "customer_value_level", "is_repeat_customer",
                    "risk", "alert", "trend", "payments", "main_channel"]
+CONTACT_COLUMNS = ["contact_rank", "user_id", "segment", "M", "main_channel", "churn_probability", "spend_at_risk"]
 
 
 def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -111,12 +114,28 @@ def customer_profile_table(spark: SparkSession, data_dir: str, name: str = "cust
     For choosing whom to address and how: value tier, segment, churn risk, spending trend and main
     payment channel. Customers without payments keep their row, with 0 ``payments``.
     """
+    return segment_store.save_catalog_table(customer_profiles(spark, data_dir), name, PROFILE_COLUMNS)
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment table with churn risk, spending trend, number of payments and main channel."""
     log = payment_log(spark, data_dir)
-    profile = (reports.churn_risk(segment_table_given_centroids(spark, data_dir))
-               .join(payments.value_trend(log).select("user_id", "trend"), "user_id", "left")
-               .join(payments.main_channel(log), "user_id", "left")
-               .withColumn("payments", F.coalesce("payments", F.lit(0).cast("long"))))
-    return segment_store.save_catalog_table(profile, name, PROFILE_COLUMNS)
+    return (reports.churn_risk(segment_table_given_centroids(spark, data_dir))
+            .join(payments.value_trend(log).select("user_id", "trend"), "user_id", "left")
+            .join(payments.main_channel(log), "user_id", "left")
+            .withColumn("payments", F.coalesce("payments", F.lit(0).cast("long"))))
+
+
+def retention_contact_list(spark: SparkSession, data_dir: str, name: str = "retention_contacts") -> DataFrame:
+    """Save all segmented customers, ranked by the monthly spend that is likely lost if they leave, as a catalog table.
+
+    ``spend_at_risk`` is the churn probability times monthly spend; ties go to the smaller id.
+    """
+    scores = churn.score_unseen(churn.churn_features(rfm_scored_customers(spark, data_dir)), churn_labels(spark, data_dir))
+    at_risk = (customer_profiles(spark, data_dir).join(scores, "user_id")
+               .withColumn("spend_at_risk", F.col("churn_probability") * F.col("M")))
+    ranked = with_rank(at_risk, F.desc("spend_at_risk"), F.asc("user_id"), name="contact_rank")
+    return segment_store.save_catalog_table(ranked, name, CONTACT_COLUMNS)
 
 
 def headline_kpis(seg: DataFrame) -> DataFrame:
