@@ -39,11 +39,36 @@ def test_every_speaker_gets_the_dialogue_from_their_side(spark):
     # A made-up dialogue of three people.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo b", None), (1, 3, "ann", "Bye<|im_end|>"), (1, 70, None, "é!"), (None, None, "ann", "Lost")]
     rows = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, speaker string")
-    got = {(r["conv_id"], r["speaker"], r["part"]): r for r in chat.rotate_perspectives(rows).collect()}
+    got = {(r["conv_id"], r["speaker"], r["part"]): r for r in chat.rotate_perspectives(rows, part_turns=64).collect()}
     assert set(got) == {(1, s, p) for s in ("ann", "bo b", "unknown") for p in (0, 1)} | {(None, "ann", -1)}
     assert got[1, "ann", 0]["text"] == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=bo_b\n<|im_end|>\n"
                                         "<|im_start|>assistant\nBye<| im_end|><|im_end|>\n")
     said = lambda key: [got[key]["text"][s["start"]:s["end"]] for s in got[key]["learnt"]]
     assert said((1, "ann", 0)) == ["Hi<|im_end|>", "Bye<| im_end|><|im_end|>"]
     assert said((1, "bo b", 0)) == ["<|im_end|>"] and said((1, "ann", 1)) == [] and said((1, "unknown", 1)) == ["é!<|im_end|>"]
+    assert got[1, "unknown", 1]["text"] == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\né!<|im_end|>\n"
     assert chat.rotate_perspectives(rows.limit(0)).count() == 0
+
+
+def test_long_dialogues_stay_whole_and_equal_a_plain_rendering(spark):
+    rng = random.Random(9)
+    # Made-up dialogues, one of 130 turns.
+    people = ["ann", "bob", "cy"]
+    turns = [(c, t, "system" if t == 0 else rng.choice(people), rng.choice(["Hi", "né 😀", "", "a\nb"])) for c, n in ((1, 130), (2, 5), (3, 1))
+             for t in range(n)]
+    expected = {}
+    for conv in (1, 2):
+        said = [t for t in turns if t[0] == conv]
+        for speaker in {t[2] for t in said} - {"system"}:
+            text, learnt = "", []
+            for _, _, role, words in said:
+                text += f"<|im_start|>{'assistant' if role == speaker else role if role == 'system' else 'user name=' + role}\n"
+                start = len(text)
+                text += words + "<|im_end|>"
+                if role == speaker:
+                    learnt.append((start, len(text)))
+                text += "\n"
+            expected[conv, speaker] = (0, len(said), text, learnt)
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    got = {(r.conv_id, r.speaker): (r.part, r.n_turns, r.text, [tuple(s) for s in r.learnt]) for r in chat.rotate_perspectives(table).collect()}
+    assert got == expected
