@@ -25,12 +25,18 @@ PROFILE_COLUMNS = ["user_id", "gender", "age", "R", "F", "M", "segment", "custom
 CONTACT_COLUMNS = ["contact_rank", "user_id", "segment", "M", "main_channel", "churn_probability", "spend_at_risk"]
 
 
+def _check_names(rules: SegmentRules) -> None:
+    if rules.k > len(rules.rank_names):
+        raise ValueError(f"{rules.k} segments need as many rank_names, not {len(rules.rank_names)}")
+
+
 def customer_value_segmentation(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                                 export_root: str | None = None,
                                 window_start: dt.date = RfmRules.window_start,
                                 cutoff: dt.date = RfmRules.cutoff,
                                 rules: SegmentRules = SEGMENTS) -> DataFrame:
     """Segment the customers of the snapshot table; see :func:`segment_customers`."""
+    _check_names(rules)  # before anything is read
     return segment_customers(snapshot(spark, data_dir), run_dir, export_root, window_start, cutoff, rules)
 
 
@@ -46,8 +52,7 @@ def segment_customers(raw: DataFrame, run_dir: str | None = None, export_root: s
     propagate to the caller; the export becomes the current one only when its
     write has committed.
     """
-    if rules.k > len(rules.rank_names):
-        raise ValueError(f"{rules.k} segments need as many rank_names, not {len(rules.rank_names)}")
+    _check_names(rules)
     spark, r_rules = raw.sparkSession, replace(RfmRules(), window_start=window_start, cutoff=cutoff)
     run_dir = run_dir or new_dir(spark, "customer_value_runs")
     export_root = export_root or f"{run_dir}/export"
