@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from valuelens.llm import decontaminate, toxicity
+from valuelens.llm import decontaminate, jobs, toxicity
 
 
 def bag(words):
@@ -57,6 +57,30 @@ def test_decontamination_finds_items_that_the_text_cuts_off(spark):
     assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found.collect()} == pytest.approx(expected)
 
 
+def test_repeated_rows_and_hits_across_stretches_are_found(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(f"w{rng.getrandbits(40)}" for _ in range(40))) for i in range(60)]
+    whole = " ".join(text for _, text in items)
+    docs = [(1, whole), (1, whole), (2, items[3][1]), (2, items[4][1]), (3, "before " * 1010 + items[5][1])]
+    found = decontaminate.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items + items[:9], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): (r["start_word"], r["n_words"], r["similarity"]) for r in found} == {
+        (1, i): (40 * i, 40, 1.0) for i in range(60)} | {(2, 3): (0, 40, 1.0), (2, 4): (0, 40, 1.0), (3, 5): (1010, 40, 1.0)}
+    assert len(found) == 63
+
+
+def test_unrelated_windows_are_no_candidates(spark):
+    """Bags of one size whose shingles are drawn from the same 5,000."""
+    rng = random.Random(6)
+    known = [rng.getrandbits(63) for _ in range(5_000)]
+    bags = [(i, 40, sorted((1, shingle) for shingle in rng.sample(known, 40))) for i in range(600)]
+    bag = "array<struct<n: long, shingle: long>>"
+    windows = spark.createDataFrame(bags[:300] + [(900, *bags[300][1:])], f"window long, size int, bag {bag}")
+    items = spark.createDataFrame(bags[300:], f"item_id long, size int, item_bag {bag}")
+    pairs = {tuple(r) for r in decontaminate._candidates(windows, items, 0.8, 23).collect()}
+    assert (900, 300) in pairs and len(pairs) < 0.01 * 300 * 300
+
+
 def test_decontamination_of_empty_tables(spark):
     docs, items = (spark.createDataFrame([(1, "one two three four five six")], f"{c} long, text string") for c in ("doc_id", "item_id"))
     assert decontaminate.find_benchmark_items(docs, items).count() == 1
@@ -87,5 +111,15 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert sum((got[i]["p_toxic"] >= 0.5) == t for i, _, t in held_out) >= 0.97 * len(held_out)
     assert sum((got[i]["p_quality"] >= 0.5) == q for i, q, _ in held_out) >= 0.97 * len(held_out)
     assert got[5000]["p_toxic"] < 0.5 and got[5001]["p_toxic"] < 0.5
-    with pytest.raises(ValueError):
+    with pytest.raises(toxicity.TooFewLabels):
         toxicity.fit_toxicity_chain(table, known.limit(0), ("quality", "toxic"))
+
+
+def test_without_labels_no_document_is_judged(spark, work):
+    for name, schema in [("documents", "doc_id long, text string"), ("labels", "doc_id long, quality int, toxic int")]:
+        spark.createDataFrame([], schema).write.parquet(f"{work}/{name}.parquet")
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (None, "")], "doc_id long, text string")
+    assert jobs.toxic_documents(spark, work).count() == 0
+    got = jobs.score_toxicity(docs, work)
+    assert got.columns == jobs.toxic_documents(spark, work).columns
+    assert sorted(tuple(r) for r in got.fillna(0, ["doc_id"]).collect()) == [(i, None, None, None) for i in range(3)]

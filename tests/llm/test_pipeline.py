@@ -25,3 +25,25 @@ def test_rows_are_judged_one_by_one_whatever_their_ids(spark):
         spark.createDataFrame(rows, schema).write.parquet(f"{data_dir}/{name}.parquet")
     packed = Counter(r["doc_id"] for r in corpus_pipeline.run(spark, data_dir).collect())
     assert {i: packed[i] for i in (1000, None, 1001, 1002)} == {1000: 1, None: 1, 1001: 1, 1002: 0}
+
+
+def test_an_empty_corpus_gives_an_empty_result(spark, work):
+    for name, schema in [("documents", "doc_id long, text string, source string"), ("labels", "doc_id long, quality int, toxic int"),
+                         ("benchmark", "item_id long, text string")]:
+        spark.createDataFrame([], schema).write.parquet(f"{work}/{name}.parquet")
+    packed = corpus_pipeline.run(spark, work)
+    assert packed.count() == 0 and {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_odd_texts_pass_every_stage(spark, work):
+    """No labels and no benchmark: missing, blank and very long texts all stay, but for copies."""
+    long = " ".join(f"w{i * i}" for i in range(60_000))
+    docs = [(1, None, "a"), (2, "", "a"), (3, " \n", None), (4, long, "b"), (5, long, "b"), (6, "one short text", "b")]
+    for name, rows, schema in [("documents", docs, "doc_id long, text string, source string"), ("labels", [], "doc_id long, quality int, toxic int"),
+                               ("benchmark", [], "item_id long, text string")]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{work}/{name}.parquet")
+    packed = corpus_pipeline.run(spark, work).collect()
+    # Texts 1 to 3 are equal without white space; the longest of them stays.
+    assert {r["doc_id"] for r in packed} == {3, 4, 6}
+    pieces = sorted((r["piece"], r["start"], r["length"]) for r in packed if r["doc_id"] == 4)
+    assert len(pieces) > 30 and all(start == 4096 * piece for piece, start, _ in pieces)

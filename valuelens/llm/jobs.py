@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,18 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Score ``docs`` with a chain fitted on the labelled documents under ``data_dir``."""
+    """Score ``docs`` with a chain fitted on the labelled documents under ``data_dir``.
+
+    Where the labels are too few to learn from, as in empty tables, no document is judged: all results are null.
+    """
     spark = docs.sparkSession
-    chain = toxicity.fit_toxicity_chain(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
-                                        ("quality", "toxic"))
+    try:
+        chain = toxicity.fit_toxicity_chain(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
+                                            ("quality", "toxic"))
+    except toxicity.TooFewLabels as reason:
+        warnings.warn(f"documents are not judged: {reason}")
+        unknown = F.lit(None).cast("double")
+        return docs.select("doc_id", unknown.alias("p_quality"), unknown.alias("p_toxic"), F.lit(None).cast("boolean").alias("toxic"))
     return chain.score(docs).withColumn("toxic", F.col("p_toxic") >= TOXIC)
 
 

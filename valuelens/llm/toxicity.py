@@ -18,6 +18,10 @@ STEM_LETTERS = (5, 7)
 FIT_TASKS = 4
 
 
+class TooFewLabels(ValueError):
+    """A category lacks labelled documents of one class, so nothing can be learnt."""
+
+
 @dataclass(frozen=True)
 class ChainRules:
     """How the chain is fitted."""
@@ -59,7 +63,7 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str
     A later model is trained on the earlier categories' out-of-fold
     probabilities: each comes from a model that has not seen the document, as
     will be the case when new documents are scored. Rows with a null label are left
-    out. With no labelled rows, or only one class in a category, it raises a ``ValueError``.
+    out. With no labelled rows, or only one class in a category, it raises :class:`TooFewLabels`.
     """
     picked = (labels.select("doc_id", *(F.col(c).cast("double") for c in categories)).dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.max_examples))
@@ -67,7 +71,7 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str
     examples = written(examples, "toxicity_examples").coalesce(FIT_TASKS)
     classes = examples.agg(*(F.count_distinct(c).alias(c) for c in categories)).first()
     if any(classes[c] < 2 for c in categories):
-        raise ValueError(f"each of {categories} needs labelled documents of both classes")
+        raise TooFewLabels(f"each of {categories} needs labelled documents of both classes")
     stems = CountVectorizerModel.from_vocabulary(_vocabulary(examples, categories, rules), "stems", "counts")
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(rules.folds))
     rows = _rates(stems, examples).withColumn("fold", fold).select("fold", "rates", *categories)
