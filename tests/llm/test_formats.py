@@ -35,6 +35,20 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert [r["page_id"] for r in got if r["url_key"] == "example,b)/x"] == [5, 1, 8, 6]
 
 
+def test_archives_of_large_repeated_and_no_pages(spark, tmp_path, monkeypatch):
+    # Made-up pages of 3,000 bytes each in files of about 9,000, merged in ranges of about 20 rows.
+    monkeypatch.setattr(warc, "FILE_BYTES", 9_300)
+    monkeypatch.setattr(warc, "RANGE_ROWS", 20)
+    rows = [(i, f"http://h{i % 7}.example/{i % 11}", f"{i:06}" * 500, i * 37 % 100) for i in range(200)]
+    schema = "page_id long, url string, html string, captured_at long"
+    warc.write_warc(spark.createDataFrame(rows + rows[:5], schema).coalesce(2), str(tmp_path / "large"))
+    assert max(f.stat().st_size for f in (tmp_path / "large").glob("part-*")) < 12_000
+    got = [(r["url_key"], r["captured_at"], r["page_id"]) for r in warc.read_capture_index(spark, str(tmp_path / "large")).collect()]
+    assert got == sorted((f"example,h{i % 7})/{i % 11}", at, i) for i, _, _, at in rows + rows[:5])
+    warc.write_warc(spark.createDataFrame([], schema), str(tmp_path / "none"))
+    assert warc.read_capture_index(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_every_speaker_gets_the_dialogue_from_their_side(spark):
     # A made-up dialogue of three people.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo b", None), (1, 3, "ann", "Bye<|im_end|>"), (1, 70, None, "é!"), (None, None, "ann", "Lost")]

@@ -10,12 +10,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuelens.llm.common import written
+
 BREAK = "\r\n"
 HTTP_HEAD = f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK * 2}"
 #: A record with a smaller payload is always stored in full.
 SMALL_PAYLOAD = 1000
-#: Records in one file at most, so that a file fits in a task's memory.
+#: Files hold about this many bytes, so that one fits in a task's memory, and at most so many records.
+FILE_BYTES = 128 << 20
 FILE_RECORDS = 10_000
+#: Index rows that one task merges at most, give or take the sampling of ranges.
+RANGE_ROWS = 250_000
 INDEX = ("url_key string, captured_at long, page_id long, payload_bytes long, payload_digest string, record_type string, "
          "refers_to long, file string, at long, length long")
 
@@ -27,6 +32,7 @@ def write_warc(pages: DataFrame, path: str) -> None:
     Of captures with equal payloads of at least :data:`SMALL_PAYLOAD` bytes the one with
     the largest ``page_id`` is a response, and the others are revisits that refer to it.
     A missing url becomes ``urn:page:<page_id>``; control characters and spaces in urls are dropped.
+    An empty table gives archives without records. Repeated rows are stored once each, under one record id.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "captured_at", html.alias("html"), F.octet_length(html).alias("size"),
@@ -52,20 +58,23 @@ def write_warc(pages: DataFrame, path: str) -> None:
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(BREAK)) for name, value in fields.items()]
     record = F.concat(F.lit(f"WARC/1.1{BREAK}"), *(F.coalesce(line, F.lit("")) for line in lines), F.lit(BREAK + HTTP_HEAD),
                       F.when(revisit, "").otherwise(F.col("html")))
+    average = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    records = int(max(1, min(FILE_RECORDS, FILE_BYTES // (average + len(HTTP_HEAD)))))
     # Two line breaks end a record, so the text writer lays records out as the format asks.
-    rows.select(record.alias("value")).write.options(lineSep=BREAK * 2, maxRecordsPerFile=FILE_RECORDS).text(path)
+    rows.select(record.alias("value")).write.options(lineSep=BREAK * 2, maxRecordsPerFile=records).text(path)
 
 
 def read_capture_index(spark: SparkSession, path: str) -> DataFrame:
     """Read the WARC files in ``path`` back and return one row per record, ordered by url key and capture time.
 
-    Each file gives a run of index rows that is sorted on its own. Runs are
-    dealt out by ranges of the order, and each range merges its runs with a loser tree.
+    Each file gives a run of index rows that is sorted on its own; the runs are written once. They are then
+    dealt out by ranges of the order, narrow enough for a task's memory, and each range merges its runs with a loser tree.
     Sizes and digests are those of the whole payload; a response's payload is checked against its header.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    ranges = files.mapInPandas(_sorted_runs, INDEX).repartitionByRange(*ORDER)
-    return ranges.mapInPandas(_merged_runs, INDEX)
+    runs = written(files.mapInPandas(_sorted_runs, INDEX), "capture_runs")
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE_ROWS))
+    return runs.repartitionByRange(ranges, *ORDER).mapInPandas(_merged_runs, INDEX)
 
 
 ORDER = ["url_key", "captured_at", "page_id"]
@@ -107,14 +116,14 @@ def _page(record_id: str) -> int:
 
 def _merged_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = pd.concat([pd.DataFrame(columns=[c.split()[0] for c in INDEX.split(", ")]), *batches], ignore_index=True)
-    # A run may arrive in several blocks; sorting what is sorted already takes one look.
-    runs = [run.sort_values(ORDER, kind="stable") for _, run in rows.groupby("file")]
-    keys = [list(zip(*(run[c] for c in ORDER))) for run in runs]
-    taken = [0] * len(runs)
+    keys = list(zip(*(rows[c] for c in ORDER)))
+    # Rows of one run arrive in order, so a new run starts wherever the order falls back.
+    starts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1])]
+    runs = [keys[a:b] for a, b in zip(starts, [*starts[1:], len(keys)])]
     order = []
-    for k in merge_order(keys):
-        order.append(runs[k].index[taken[k]])
-        taken[k] += 1
+    for k in merge_order(runs):
+        order.append(starts[k])
+        starts[k] += 1
     yield rows.loc[order]
 
 
