@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm.common import written
+from valuelens.llm.common import broadcast_if_small, written
 
 BREAK = "\r\n"
 HTTP_HEAD = f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK * 2}"
@@ -40,7 +40,8 @@ def write_warc(pages: DataFrame, path: str) -> None:
                         F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", ""), F.concat(F.lit("urn:page:"), "page_id")).alias("url"))
     copied = (rows.where(F.col("size") >= SMALL_PAYLOAD).groupBy("digest")
               .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(copied, "digest", "left")
+    # Only digests that occur twice are joined; while they are few, no page is shuffled.
+    rows = rows.join(broadcast_if_small(written(copied, "copied_payloads")), "digest", "left")
     revisit = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
     time = F.date_format(F.to_utc_timestamp(F.timestamp_seconds("captured_at"), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     fields = {
