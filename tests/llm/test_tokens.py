@@ -33,6 +33,33 @@ def test_cached_ids_equal_whole_text_ids(name, special_as_text):
         assert cached.encode(texts) == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_skip_the_splitting_and_keep_their_ids(name, monkeypatch):
+    """Made-up words of Latin letters never reach the slow path, which is for all other pieces."""
+    rng = random.Random(5)
+    letters = "abcdefgstuABCDZàéèêßÀÉÞÿø"
+    text = " ".join("".join(rng.choice(letters) for _ in range(rng.randint(1, 14))) for _ in range(5000))
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    cached, slow = tokens.CachedTokenizer(jobs.tokenizer_file(name)), []
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            slow.extend(pieces)
+            return plain.encode_batch_fast(pieces, **options)
+
+    monkeypatch.setattr(cached, "tokenizer", Watched())
+    ids = plain.encode(text + ", 12", add_special_tokens=False).ids
+    assert cached.encode([text + ", 12"]) == [struct.pack(f"<{len(ids)}I", *ids)]
+    assert sorted(slow) == [" 12", ","]
+
+
+def test_texts_are_encoded_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(tokens, "PART", 10)
+    texts = ["abcd", None, "abcd", "abcd", "a" * 35, "", "b"]
+    assert [texts[p] for p in tokens.parts(texts)] == [["abcd", None, "abcd"], ["abcd"], ["a" * 35, "", "b"]]
+    assert tokens.parts([]) == []
+
+
 def test_a_full_memory_starts_afresh(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED", 4)
     cached = tokens.CachedTokenizer(jobs.tokenizer_file("word_bpe_49k.json"))
