@@ -6,8 +6,10 @@ import itertools
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -60,6 +62,30 @@ def test_texts_are_encoded_in_parts_of_bounded_size(monkeypatch):
     assert tokens.parts([]) == []
 
 
+def test_encoding_many_texts_takes_little_memory():
+    """Made-up words, most of them new, as in large corpora: a worker's memory must not grow with its batch."""
+    rng = random.Random(7)
+    texts = pa.array([" ".join(f"{rng.getrandbits(20):x}" for _ in range(1000)) for _ in range(1000)])
+    cached = tokens.CachedTokenizer(jobs.tokenizer_file("word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part, _ in tokens.encoded_parts(pa.record_batch([texts], ["text"]), cached))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1000 and peak < 250e6, peak
+
+
+def test_words_met_lately_stay_in_a_full_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 4)
+    cached, asked = tokens.CachedTokenizer(jobs.tokenizer_file("word_bpe_49k.json")), []
+    look_up = cached._ids
+    monkeypatch.setattr(cached, "_ids", lambda pieces: asked.extend(pieces) or look_up(pieces))
+    for text in ("one two three", "four five six", "one two three"):
+        cached.encode([text])
+    assert len(asked) == len(set(asked)) == 6
+
+
 def test_a_full_memory_starts_afresh(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED", 4)
     cached = tokens.CachedTokenizer(jobs.tokenizer_file("word_bpe_49k.json"))
